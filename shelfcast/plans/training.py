@@ -21,6 +21,8 @@ from shelfcast.sources.workspace import workspace
 # A forest small enough to train in minutes on one machine; the job's default
 # (ForestParams()) is the full production forest.
 QUICK_FOREST = fc.ForestParams(num_trees=40, max_depth=12)
+# Bumped whenever the feature logic changes, so saved tables of older code are not reused.
+FEATURE_LAYOUT = "features-v1"
 
 
 @dataclass
@@ -134,14 +136,14 @@ SPLITS = ("series", "date")
 
 def _model_root(spark: SparkSession, tables_dir: str, name: str, params: fc.ForestParams) -> str:
     tag = "-".join(f"{v}" for v in asdict(params).values())
-    return workspace(spark, tables_dir, "models", name, tag)
+    return workspace(spark, tables_dir, FEATURE_LAYOUT, "models", name, tag)
 
 
 def write_feature_table(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:
     """Features with the split flag, written once to the workspace and read back."""
     if split not in SPLITS:
         raise ValueError(f"split must be one of {SPLITS}")
-    root = workspace(spark, tables_dir, "features", split)
+    root = workspace(spark, tables_dir, FEATURE_LAYOUT, "features", split)
     path = snapshots.version_path(spark, root, 1)
     if path is None:
         inputs = TrainingInputs.load(spark, tables_dir)
@@ -278,3 +280,33 @@ p AS (SELECT src, seq, store_id, product_id, date,
              row_number() OVER (ORDER BY date NULLS LAST, src, seq, product_id NULLS LAST) - 1 AS position
       FROM lab)
 SELECT *, position < floor(0.8 * (SELECT count(*) FROM lab)) AS is_train FROM p"""
+
+BUILD_TRAINING_FEATURES_SQL = f"""{_T},
+m AS (SELECT avg(units_sold) AS mean FROM lab),
+sc AS (SELECT label, CASE WHEN label IS NULL THEN (SELECT count(*) FROM (SELECT DISTINCT store_id FROM lab)
+                                                  WHERE store_id IS NOT NULL)
+                          ELSE row_number() OVER (ORDER BY label NULLS LAST) - 1 END AS code
+       FROM (SELECT DISTINCT store_id AS label FROM lab)),
+pc AS (SELECT label, CASE WHEN label IS NULL THEN (SELECT count(*) FROM (SELECT DISTINCT product_id FROM lab)
+                                                  WHERE product_id IS NOT NULL)
+                          ELSE row_number() OVER (ORDER BY label NULLS LAST) - 1 END AS code
+       FROM (SELECT DISTINCT product_id AS label FROM lab)),
+w AS (SELECT lab.*,
+             avg(units_sold) OVER (PARTITION BY store_id, product_id ORDER BY date NULLS LAST, src, seq
+                                   ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS l7,
+             avg(units_sold) OVER (PARTITION BY store_id, product_id ORDER BY date NULLS LAST, src, seq
+                                   ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS l14
+      FROM lab),
+f AS (SELECT w.src, w.seq, w.store_id, w.product_id, w.date, w.units_sold, w.price, w.holiday_promotion,
+             CASE WHEN w.store_id IS NULL OR w.product_id IS NULL THEN m.mean ELSE coalesce(w.l7, m.mean) END AS lag_7,
+             CASE WHEN w.store_id IS NULL OR w.product_id IS NULL THEN m.mean ELSE coalesce(w.l14, m.mean) END AS lag_14,
+             CASE WHEN w.inventory_level + 1 = 0 THEN NULL ELSE w.price / (w.inventory_level + 1) END
+               AS price_inventory_ratio,
+             CAST(sc.code AS INT) AS store_code, CAST(pc.code AS INT) AS product_code
+      FROM w CROSS JOIN m
+      LEFT JOIN sc ON w.store_id IS NOT DISTINCT FROM sc.label
+      LEFT JOIN pc ON w.product_id IS NOT DISTINCT FROM pc.label)
+SELECT *, units_sold IS NOT NULL AND product_code IS NOT NULL AND store_code IS NOT NULL AND price IS NOT NULL
+          AND holiday_promotion IS NOT NULL AND lag_7 IS NOT NULL AND lag_14 IS NOT NULL
+          AND price_inventory_ratio IS NOT NULL AS usable
+FROM f"""
