@@ -144,3 +144,39 @@ def duplicate_history_observations(history: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("first_seq", "copies", "store_id", "product_id", "date")
     )
+
+
+# Defaults written on a catalogue entry made through the admin form.
+ENTRY_DEFAULTS = {
+    "category": "makeup",
+    "region": "Bagmati",
+    "location_detail": "Kathmandu",
+    "units_sold": 0.0,
+    "inventory_level": 100,
+    "holiday_promotion": 0,
+}
+
+
+def catalog_entry_rows(entries: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """One zero-sales history row per admin catalogue entry (no duplicate check)."""
+    from shelfcast.functions.text import parse_decimal, strip
+    from shelfcast.operators.checkout import utc_date
+
+    d = {**ENTRY_DEFAULTS, **(defaults or {})}
+    return entries.select(
+        "entry_id",
+        "entered_at",
+        utc_date(F.col("entered_at")).alias("date"),
+        strip("store_id").alias("store_id"),
+        strip("product_id").alias("product_id"),
+        strip("brand").alias("brand"),
+        strip("subcategory").alias("subcategory"),
+        strip("product_name").alias("product_name"),
+        F.lit(d["category"]).alias("category"),
+        F.lit(d["region"]).alias("region"),
+        F.lit(d["location_detail"]).alias("location_detail"),
+        F.lit(float(d["units_sold"])).alias("units_sold"),
+        F.lit(int(d["inventory_level"])).cast("long").alias("inventory_level"),
+        parse_decimal(F.col("price")).alias("price"),
+        F.lit(int(d["holiday_promotion"])).cast("int").alias("holiday_promotion"),
+    )

@@ -42,14 +42,22 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def cart_lines(carts: DataFrame) -> DataFrame:
+def cart_lines(carts: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per line of each distinct cart, line_no from 0 in array order."""
-    return distinct_carts(carts).select("*", F.posexplode("cart").alias("line_no", "line")).drop("cart")
+    if deduplicate:
+        carts = distinct_carts(carts)
+    return carts.select("*", F.posexplode("cart").alias("line_no", "line")).drop("cart")
 
 
-def checkout_carts(carts: DataFrame, promo: str = PROMO_CODE, factor: float = PROMO_FACTOR) -> DataFrame:
-    """Priced sale lines: promo applied to the unit price, total unrounded, shade 'Default'."""
-    lines = cart_lines(carts)
+def checkout_carts(
+    carts: DataFrame, promo: str = PROMO_CODE, factor: float = PROMO_FACTOR, deduplicate: bool = True
+) -> DataFrame:
+    """Priced sale lines: promo applied to the unit price, total unrounded, shade 'Default'.
+
+    A stream passes ``deduplicate=False`` after removing redelivered carts
+    with its own watermark-bounded de-duplication.
+    """
+    lines = cart_lines(carts, deduplicate)
     qty = line_quantity(F.col("line.quantity"))
     price = F.col("line.price") * promo_factor(F.col("promo_code"), promo, factor)
     return lines.select(
