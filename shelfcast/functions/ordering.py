@@ -8,19 +8,23 @@ tiny table holds one row per partition with its row count; a running sum over
 it gives each partition's offset.  That table is bounded by the number of
 partitions, so broadcasting it is safe at any data size.
 
-The locally numbered rows are checkpointed to the session's checkpoint
-directory before the counts are taken, so the partition ids used for the
-counts and for the rows are the same ones even if an executor is lost and a
-stage is recomputed.
+The locally numbered rows are written once as Parquet under the session's
+checkpoint directory and read back before the counts are taken, so the
+partition ids used for the counts and for the rows are the same ones even if
+an executor is lost and a stage is recomputed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.sources.workspace import checkpoint_root
+
 _PID = "_range_part"
 _LOCAL = "_range_local"
 
@@ -32,6 +36,18 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(conf or 200)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the checkpoint directory and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) in a single columnar pass.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/shelfcast-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def global_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -50,8 +66,8 @@ def global_position(
         .withColumn(_PID, F.spark_partition_id())
         # monotonically_increasing_id packs (partition << 33) + local index.
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PID,

@@ -26,13 +26,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _has_edge_space(col: Column) -> Column:
+    ws = list(WHITESPACE)
+    return F.substring(col, 1, 1).isin(ws) | F.substring(col, -1, 1).isin(ws)
+
+
 def strip(c: Column | str) -> Column:
     """Remove Unicode white space at both ends; an empty result becomes NULL.
 
     ``trim`` with an explicit character set removes any of those characters,
-    which plain ``trim`` (spaces only) does not.
+    which plain ``trim`` (spaces only) does not.  It is only evaluated when the
+    first or last character is white space, the rare case in clean data.
     """
-    return F.nullif(F.trim(_col(c), F.lit(WHITESPACE)), F.lit(""))
+    col = _col(c)
+    return F.nullif(F.when(_has_edge_space(col), F.trim(col, F.lit(WHITESPACE))).otherwise(col), F.lit(""))
 
 
 def strip_keep_empty(c: Column | str) -> Column:

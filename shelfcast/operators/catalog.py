@@ -87,18 +87,14 @@ def product_details(stock: DataFrame, history: DataFrame) -> DataFrame:
     defaults ``P0001`` and 0.0 with ``found`` false.
     """
     names = stock.where(F.col("product_name").isNotNull()).select("product_name").distinct()
-    first = (
-        history.where(F.col("product_name").isNotNull())
-        .groupBy("product_name")
-        .agg(F.min_by(F.struct("product_id", "price"), "seq").alias("m"))
-    )
+    first = first_rows(history, "product_name", ["product_name", "product_id", "price"]).withColumn("_found", F.lit(True))
     joined = names.join(first, "product_name", "left")
-    found = F.col("m").isNotNull()
+    found = F.col("_found").isNotNull()
     return joined.select(
         "product_name",
         found.alias("found"),
-        F.when(found, F.col("m.product_id")).otherwise(F.lit("P0001")).alias("product_id"),
-        F.when(found, F.col("m.price")).otherwise(F.lit(0.0)).alias("price"),
+        F.when(found, F.col("product_id")).otherwise(F.lit("P0001")).alias("product_id"),
+        F.when(found, F.col("price")).otherwise(F.lit(0.0)).alias("price"),
     )
 
 
@@ -108,14 +104,22 @@ def catalog_price(stock: DataFrame, history: DataFrame) -> DataFrame:
     return stock.join(prices, ["brand", "product_name"], "left").select("seq", "brand", "product_name", "price")
 
 
+def first_rows(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """For each non-NULL ``key``, ``columns`` of its row with the smallest seq (seq is unique).
+
+    ``min(seq)`` is a hash aggregate on a number; the row is then fetched with
+    an equi-join on the unique seq.  Carrying the text columns through
+    ``min_by`` instead would plan a sort-based aggregate.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    first = keyed.groupBy(key).agg(F.min("seq").alias("_first_seq"))
+    others = [c for c in columns if c != key]
+    return first.join(keyed.select(F.col("seq").alias("_first_seq"), *others), "_first_seq").select(key, *others)
+
+
 def store_dimension(history: DataFrame) -> DataFrame:
     """Region and location of each store, both taken from its first history row."""
-    return (
-        history.where(F.col("store_id").isNotNull())
-        .groupBy("store_id")
-        .agg(F.min_by(F.struct("region", "location_detail"), "seq").alias("first"))
-        .select("store_id", F.col("first.region").alias("region"), F.col("first.location_detail").alias("location_detail"))
-    )
+    return first_rows(history, "store_id", ["store_id", "region", "location_detail"])
 
 
 def series_summary(history: DataFrame) -> DataFrame:

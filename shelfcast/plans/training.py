@@ -6,11 +6,12 @@ back, which cuts its lineage before the forest makes its many passes over it.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.ordering import materialize
 from shelfcast.operators import catalog as cat
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
@@ -32,6 +33,7 @@ class TrainingInputs:
     history: DataFrame
     sales: DataFrame
     stock: DataFrame
+    _labelled: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> TrainingInputs:
@@ -44,7 +46,10 @@ class TrainingInputs:
         return feat.training_set(self.history, self.conformed())
 
     def labelled(self) -> DataFrame:
-        return feat.labelled(self.rows())
+        """Labelled training rows, written once and shared by positions, codes and the mean."""
+        if self._labelled is None:
+            self._labelled = materialize(feat.labelled(self.rows()))
+        return self._labelled
 
     def mean(self) -> Column:
         return self.labelled().agg(F.avg("units_sold")).scalar()
@@ -169,7 +174,7 @@ def train_and_save(
     train = features.where(F.col("is_train") & F.col("usable"))
     model = fc.fit_demand_model(train, params)
     inputs = TrainingInputs.load(spark, tables_dir)
-    mean = feat.global_sales_mean(inputs.rows()).first()["mean"]
+    mean = inputs.labelled().agg(F.avg("units_sold")).first()[0]
     return fc.save_bundle(model, inputs.codes(), mean, params, _model_root(spark, tables_dir, name, params))
 
 

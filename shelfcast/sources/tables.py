@@ -31,8 +31,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, columns bound by name."""
-    return spark.read.schema(schema).parquet(path)
+    """Read Parquet with a declared schema, columns bound by name and kept in schema order
+    (a date-partitioned folder would otherwise return ``date`` last)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
