@@ -141,3 +141,10 @@ SELECT subcategory, {_U} AS units FROM c GROUP BY subcategory"""
 
 DAILY_SUBCATEGORY_UNITS_SQL = f"""{_COPIES}
 SELECT date, subcategory, {_U} AS units FROM c WHERE date IS NOT NULL GROUP BY date, subcategory"""
+
+DASHBOARD_METRICS_SQL = f"""{_L}, s AS ({clean_stock()}),
+d AS (SELECT strftime(date, '%Y-%m-%d') AS k, {_U} AS v FROM l WHERE date IS NOT NULL GROUP BY date),
+b AS (SELECT brand AS k, {_U} AS v FROM l WHERE brand IS NOT NULL GROUP BY brand)
+SELECT (SELECT map_from_entries(list({{'k': k, 'v': v}})) FROM d) AS trend,
+       (SELECT map_from_entries(list({{'k': k, 'v': v}})) FROM b) AS brands,
+       (SELECT count(*) FILTER (WHERE stock < 10) FROM s) AS low_stock_items"""

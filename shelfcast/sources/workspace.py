@@ -12,6 +12,11 @@ import hashlib
 from pyspark.sql import SparkSession
 
 
+# Part of every workspace path; raised when the layout of written state changes,
+# so a job never resumes from files an older version wrote.
+LAYOUT = "layout-2"
+
+
 class WorkspaceNotConfigured(RuntimeError):
     pass
 
@@ -31,4 +36,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A folder for outputs derived from ``tables_dir``, stable across sessions."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return "/".join([checkpoint_root(spark), "shelfcast", tag, *parts])
+    return "/".join([checkpoint_root(spark), "shelfcast", LAYOUT, tag, *parts])

@@ -106,3 +106,12 @@ def test_holiday_flag_months(spark):
           dt.datetime(2026, 11, 30, 12, tzinfo=dt.timezone.utc), dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)]
     df = spark.createDataFrame([(t,) for t in ts], "t timestamp")
     assert [r[0] for r in df.select(fc.holiday_flag(F.col("t"))).collect()] == [0, 1, 1, 0]
+
+
+def test_nested_catalog_map_keeps_first_seen_order(spark):
+    from shelfcast.operators import catalog as cat
+
+    rows = [(3, "B", "late", 5.0), (1, "B", "first", None), (2, "B", "second", 2.0), (4, "B", "first", 9.0), (5, None, "x", 1.0)]
+    history = spark.createDataFrame(rows, "seq long, brand string, product_name string, price double")
+    got = {r["brand"]: [(p["product_name"], p["price"]) for p in r["products"]] for r in cat.catalog_map_nested(history).collect()}
+    assert got == {"B": [("first", 0.0), ("second", 2.0), ("late", 5.0)]}
