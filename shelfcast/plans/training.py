@@ -87,15 +87,13 @@ _POSITION_COLUMNS = ["src", "seq", "store_id", "product_id", "date", "position"]
 
 
 def series_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled training rows numbered in series order."""
-    rows = TrainingInputs.load(spark, tables_dir).labelled()
-    return feat.with_positions(rows, feat.series_order()).select(*_POSITION_COLUMNS)
+    """Labelled training rows numbered in series order (read from the written feature table)."""
+    return write_feature_table(spark, tables_dir, "series").select(*_POSITION_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The positional 80/20 split in series order."""
-    positioned = series_positions(spark, tables_dir)
-    return feat.mark_split(positioned).select(*_POSITION_COLUMNS, "is_train")
+    """The positional 80/20 split in series order (read from the written feature table)."""
+    return write_feature_table(spark, tables_dir, "series").select(*_POSITION_COLUMNS, "is_train")
 
 
 def train_test_split_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,8 +128,8 @@ FEATURE_OUTPUT = [
 
 
 def build_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The demand model's feature table, one row per labelled training row."""
-    return feature_rows(TrainingInputs.load(spark, tables_dir)).select(*FEATURE_OUTPUT)
+    """The demand model's feature table, one row per labelled training row, written once."""
+    return write_feature_table(spark, tables_dir, "series").select(*FEATURE_OUTPUT)
 
 
 # --- model training ----------------------------------------------------------
@@ -232,7 +230,7 @@ def holdout_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.r2(fc.predict(bundle.model, valid))
 
 
-_T = f"""WITH h AS ({clean_history()}), s AS ({clean_stock()}), l AS ({clean_sales()}),
+TRAINING_ROWS_SQL = f"""WITH h AS ({clean_history()}), s AS ({clean_stock()}), l AS ({clean_sales()}),
 sd AS (SELECT h.store_id, h.region, h.location_detail FROM h
        JOIN (SELECT store_id, min(seq) AS m FROM h WHERE store_id IS NOT NULL GROUP BY store_id) f
        ON h.store_id = f.store_id AND h.seq = f.m),
@@ -245,19 +243,19 @@ cs AS (SELECT e.seq, e.date, e.branch AS store_id, e.product_id, e.brand, e.subc
 t AS (SELECT 0 AS src, * FROM h UNION ALL SELECT 1 AS src, * FROM cs),
 lab AS (SELECT * FROM t WHERE units_sold IS NOT NULL)"""
 
-ENRICH_SALES_PRODUCTS_SQL = f"""{_T}
+ENRICH_SALES_PRODUCTS_SQL = f"""{TRAINING_ROWS_SQL}
 SELECT seq, brand, product_name, product_id, category, subcategory FROM e"""
 
-CONFORMED_SALES_SQL = f"""{_T}
+CONFORMED_SALES_SQL = f"""{TRAINING_ROWS_SQL}
 SELECT * FROM cs"""
 
-TRAINING_SET_SQL = f"""{_T}
+TRAINING_SET_SQL = f"""{TRAINING_ROWS_SQL}
 SELECT * FROM t"""
 
-GLOBAL_SALES_MEAN_SQL = f"""{_T}
+GLOBAL_SALES_MEAN_SQL = f"""{TRAINING_ROWS_SQL}
 SELECT count(*) AS n, avg(units_sold) AS mean FROM lab"""
 
-LABEL_CODES_SQL = f"""{_T},
+LABEL_CODES_SQL = f"""{TRAINING_ROWS_SQL},
 st AS (SELECT DISTINCT store_id AS label FROM lab),
 pr AS (SELECT DISTINCT product_id AS label FROM lab)
 SELECT 'store_id' AS label_column, label,
@@ -268,25 +266,25 @@ SELECT 'product_id' AS label_column, label,
        CAST(CASE WHEN label IS NULL THEN (SELECT count(*) FROM pr WHERE label IS NOT NULL)
             ELSE row_number() OVER (ORDER BY label NULLS LAST) - 1 END AS INT) AS code FROM pr"""
 
-SERIES_POSITIONS_SQL = f"""{_T}
+SERIES_POSITIONS_SQL = f"""{TRAINING_ROWS_SQL}
 SELECT src, seq, store_id, product_id, date,
        row_number() OVER (ORDER BY store_id NULLS LAST, product_id NULLS LAST, date NULLS LAST, src, seq) - 1
          AS position
 FROM lab"""
 
-TRAIN_TEST_SPLIT_SQL = f"""{_T},
+TRAIN_TEST_SPLIT_SQL = f"""{TRAINING_ROWS_SQL},
 p AS (SELECT src, seq, store_id, product_id, date,
              row_number() OVER (ORDER BY store_id NULLS LAST, product_id NULLS LAST, date NULLS LAST, src, seq) - 1
                AS position FROM lab)
 SELECT *, position < floor(0.8 * (SELECT count(*) FROM lab)) AS is_train FROM p"""
 
-TRAIN_TEST_SPLIT_BY_DATE_SQL = f"""{_T},
+TRAIN_TEST_SPLIT_BY_DATE_SQL = f"""{TRAINING_ROWS_SQL},
 p AS (SELECT src, seq, store_id, product_id, date,
              row_number() OVER (ORDER BY date NULLS LAST, src, seq, product_id NULLS LAST) - 1 AS position
       FROM lab)
 SELECT *, position < floor(0.8 * (SELECT count(*) FROM lab)) AS is_train FROM p"""
 
-BUILD_TRAINING_FEATURES_SQL = f"""{_T},
+BUILD_TRAINING_FEATURES_SQL = f"""{TRAINING_ROWS_SQL},
 m AS (SELECT avg(units_sold) AS mean FROM lab),
 sc AS (SELECT label, CASE WHEN label IS NULL THEN (SELECT count(*) FROM (SELECT DISTINCT store_id FROM lab)
                                                   WHERE store_id IS NOT NULL)

@@ -33,7 +33,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _input_signature(spark: SparkSession, tables_dir: str) -> str:
+    """Path plus name, size and modification time of each entry of ``tables_dir``.
+
+    New or rewritten input files give a new signature, so derived tables and
+    models of older data are never reused for newer data.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(tables_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            entries.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return "|".join([tables_dir.rstrip("/"), *sorted(entries)])
+
+
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A folder for outputs derived from ``tables_dir``, stable across sessions."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    """A folder for outputs derived from ``tables_dir``: the same inputs give the same folder."""
+    tag = hashlib.sha1(_input_signature(spark, tables_dir).encode()).hexdigest()[:16]
     return "/".join([checkpoint_root(spark), "shelfcast", LAYOUT, tag, *parts])
+
+
+def stream_workspace(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A folder for a stream over ``source_dir``, keyed by path only: new arrivals
+    in the folder resume the same stream instead of starting a new one."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([checkpoint_root(spark), "shelfcast", LAYOUT, "streams", tag, *parts])
