@@ -18,12 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.workspace import checkpoint_root
+from shelfcast.sources.workspace import materialize
 
 _PID = "_range_part"
 _LOCAL = "_range_local"
@@ -36,18 +34,6 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(conf or 200)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet to a new folder under the checkpoint directory and read it back.
-
-    This cuts the lineage (a lost executor re-reads the files instead of
-    recomputing the plan) in a single columnar pass.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/shelfcast-materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def global_position(
     df: DataFrame,
     order: Sequence[Column],

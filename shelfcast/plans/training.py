@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.ordering import materialize
+from shelfcast.sources.workspace import materialize
 from shelfcast.operators import catalog as cat
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
