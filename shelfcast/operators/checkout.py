@@ -50,12 +50,18 @@ def cart_lines(carts: DataFrame, deduplicate: bool = True) -> DataFrame:
 
 
 def checkout_carts(
-    carts: DataFrame, promo: str = PROMO_CODE, factor: float = PROMO_FACTOR, deduplicate: bool = True
+    carts: DataFrame,
+    promo: str = PROMO_CODE,
+    factor: float = PROMO_FACTOR,
+    deduplicate: bool = True,
+    keep_shade: bool = False,
 ) -> DataFrame:
-    """Priced sale lines: promo applied to the unit price, total unrounded, shade 'Default'.
+    """Priced sale lines: promo applied to the unit price, total unrounded.
 
-    A stream passes ``deduplicate=False`` after removing redelivered carts
-    with its own watermark-bounded de-duplication.
+    The till stores every line with shade 'Default'; ``keep_shade=True`` keeps
+    the chosen shade instead (still 'Default' when none was chosen).  A stream
+    passes ``deduplicate=False`` after removing redelivered carts with its own
+    watermark-bounded de-duplication.
     """
     lines = cart_lines(carts, deduplicate)
     qty = line_quantity(F.col("line.quantity"))
@@ -68,7 +74,7 @@ def checkout_carts(
         "branch",
         F.col("line.brand").alias("brand"),
         F.col("line.product_name").alias("product_name"),
-        F.lit("Default").alias("shade"),
+        (F.coalesce(F.col("line.shade"), F.lit("Default")) if keep_shade else F.lit("Default")).alias("shade"),
         qty.alias("quantity"),
         price.alias("price"),
         (price * qty).alias("total"),
@@ -138,3 +144,14 @@ def promo_discount_totals(carts: DataFrame, promo: str = PROMO_CODE, factor: flo
         )
         .select("branch", "carts", "discounted_carts", "gross", (F.col("gross") - F.col("_net")).alias("discount"))
     )
+
+
+def carts_from_json(df: DataFrame, column: str = "cart_json") -> DataFrame:
+    """Replace a JSON text column holding a cart's lines with the typed ``cart`` array.
+
+    Malformed text gives a NULL cart, which explodes to no lines.
+    """
+    from shelfcast.sources.schemas import CART_LINE
+    from pyspark.sql.types import ArrayType
+
+    return df.withColumn("cart", F.from_json(F.col(column), ArrayType(CART_LINE))).drop(column)

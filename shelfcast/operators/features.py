@@ -117,6 +117,15 @@ def date_order() -> list[Column]:
     ]
 
 
+def sort_by_date(rows: DataFrame) -> DataFrame:
+    """The training table in date order (missing dates last), ties by source and seq.
+
+    A global sort, planned by Spark as a range-partitioned shuffle; the
+    feature plan does not need it, since series positions carry their own order.
+    """
+    return rows.orderBy(F.col("date").asc_nulls_last(), F.col("src").asc(), F.col("seq").asc())
+
+
 def with_positions(rows: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     return global_position(rows, order, name)
 

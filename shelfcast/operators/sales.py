@@ -109,3 +109,9 @@ def dashboard_metrics(sales: DataFrame, stock: DataFrame, threshold: int = 10) -
         F.coalesce(brands.scalar(), F.create_map().cast("map<string,bigint>")).alias("brands"),
         low.scalar().alias("low_stock_items"),
     )
+
+
+def dashboard_metrics_json(sales: DataFrame, stock: DataFrame, threshold: int = 10) -> DataFrame:
+    """The dashboard record as one JSON text column, as a metrics endpoint serves it."""
+    record = dashboard_metrics(sales, stock, threshold)
+    return record.select(F.to_json(F.struct("trend", "brands", "low_stock_items")).alias("metrics"))

@@ -115,3 +115,32 @@ def test_nested_catalog_map_keeps_first_seen_order(spark):
     history = spark.createDataFrame(rows, "seq long, brand string, product_name string, price double")
     got = {r["brand"]: [(p["product_name"], p["price"]) for p in r["products"]] for r in cat.catalog_map_nested(history).collect()}
     assert got == {"B": [("first", 0.0), ("second", 2.0), ("late", 5.0)]}
+
+
+def test_keep_shade_and_json_carts(spark):
+    import json
+
+    # Invented cart text, as a till form would post it.
+    text = json.dumps([{"brand": "Acme", "product_name": "Lip", "shade": "Rose", "price": 3.0, "quantity": 2},
+                       {"brand": "Acme", "product_name": "Lip", "shade": None, "price": 3.0, "quantity": None}])
+    t = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([(9, t, t, "u", "S001", None, text), (10, t, t, "u", "S001", None, "not json")],
+                                "cart_id long, checkout_ts timestamp, received_at timestamp, username string, branch string, promo_code string, cart_json string")
+    carts = co.carts_from_json(raw)
+    shades = [r["shade"] for r in co.checkout_carts(carts, keep_shade=True).orderBy("line_no").collect()]
+    assert shades == ["Rose", "Default"]
+    assert [r["shade"] for r in co.checkout_carts(carts).collect()] == ["Default", "Default"]
+
+
+def test_dashboard_json_and_date_sort(spark):
+    import json
+
+    from shelfcast.operators import features as feat
+    from shelfcast.operators import sales as so
+
+    sales = spark.createDataFrame([(1, "Acme", 2, dt.date(2026, 6, 1)), (2, None, None, None)], "seq long, brand string, quantity long, date date")
+    stock = spark.createDataFrame([(1, 3), (2, None)], "seq long, stock long")
+    record = json.loads(so.dashboard_metrics_json(sales, stock).first()["metrics"])
+    assert record == {"trend": {"2026-06-01": 2}, "brands": {"Acme": 2}, "low_stock_items": 1}
+    rows = spark.createDataFrame([(0, 2, None), (1, 1, dt.date(2026, 1, 1)), (0, 3, dt.date(2026, 1, 1))], "src int, seq long, date date")
+    assert [r["seq"] for r in feat.sort_by_date(rows).collect()] == [3, 1, 2]
