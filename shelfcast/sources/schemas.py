@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -147,5 +146,3 @@ RAW_TABLES: dict[str, StructType] = {
     "catalog_entries": CATALOG_ENTRIES,
     "forecast_requests": FORECAST_REQUESTS,
 }
-
-BOOLEAN = BooleanType()

@@ -72,4 +72,5 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/shelfcast-materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The known schema also reads back an empty result, which has no data files.
+    return spark.read.schema(df.schema).parquet(path)
