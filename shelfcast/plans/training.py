@@ -149,13 +149,13 @@ def write_feature_table(spark: SparkSession, tables_dir: str, split: str) -> Dat
     root = workspace(spark, tables_dir, FEATURE_LAYOUT, "features", split)
     path = snapshots.version_path(spark, root, 1)
     if path is None:
-        inputs = TrainingInputs.load(spark, tables_dir)
-        rows = feature_rows(inputs)
         if split == "series":
-            flagged = feat.mark_split(rows)
+            flagged = feat.mark_split(feature_rows(TrainingInputs.load(spark, tables_dir)))
         else:
-            dated = feat.with_positions(rows.drop("position"), feat.date_order(), "date_position")
-            flagged = feat.mark_split(dated, position="date_position").drop("date_position")
+            # Same features, renumbered in date order: reuse the written series table.
+            series = write_feature_table(spark, tables_dir, "series").drop("position", "is_train")
+            dated = feat.with_positions(series, feat.date_order(), "position")
+            flagged = feat.mark_split(dated)
         path = snapshots.write_version(flagged, root, 1)
     return spark.read.parquet(path)
 
