@@ -88,5 +88,8 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def lower_contains(haystack: Column | str, needle: str) -> Column:
-    """Case-insensitive literal substring test; '%' and '_' are ordinary characters."""
-    return F.lower(_col(haystack)).contains(F.lit(needle.lower()))
+    """Case-insensitive literal substring test; '%' and '_' are ordinary characters.
+
+    Both sides are lower-cased by Spark, so they share one case mapping.
+    """
+    return F.lower(_col(haystack)).contains(F.lower(F.lit(needle)))

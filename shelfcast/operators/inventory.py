@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.ordering import global_position
-from shelfcast.functions.text import digits_to_long, is_decimal_digits, lower_contains, strip
+from shelfcast.functions.text import WHITESPACE, digits_to_long, is_decimal_digits, lower_contains, strip
 
 STOCK_COLUMNS = ["seq", "product_id", "brand", "category", "subcategory", "product_name", "stock"]
 
@@ -39,7 +39,7 @@ def search_stock(
     """AND of three optional tests on the status listing; a NULL or empty parameter is no test."""
     rows = stock_status(stock, threshold)
     cond = F.lit(True)
-    q = (query or "").strip()
+    q = (query or "").strip(WHITESPACE)
     if q:
         hit = lower_contains("brand", q) | lower_contains("product_name", q)
         cond = cond & F.coalesce(hit, F.lit(False))
