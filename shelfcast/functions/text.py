@@ -74,14 +74,13 @@ def digits_to_long(c: Column | str) -> Column:
 
 
 # A plain decimal number: optional sign, digits with an optional point (or a
-# leading point), optional exponent; or the special values nan, inf, infinity
-# in any case, as Python's float() reads form input.
+# leading point), optional exponent; or NaN (any case, optionally signed).
 DECIMAL_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?$"
-SPECIAL_FLOAT_TEXT = r"^(?i)[+-]?(nan|inf|infinity)$"
+SPECIAL_FLOAT_TEXT = r"^(?i)[+-]?nan$"
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Read form text as DOUBLE: stripped, then a decimal number or nan/inf; else NULL."""
+    """Read form text as DOUBLE: stripped, then a decimal number or NaN; anything else is NULL."""
     s = strip_keep_empty(c)
     ok = s.rlike(DECIMAL_TEXT) | s.rlike(SPECIAL_FLOAT_TEXT)
     return F.when(ok, s.try_cast("double"))

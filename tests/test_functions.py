@@ -28,12 +28,12 @@ def test_digits_accept_only_unicode_decimal_digits(spark):
 
 
 def test_parse_decimal_form_text(spark):
-    rows = [(" 9.99 ",), ("12.",), ("NaN",), ("-4.50",), ("abc",), ("",), ("1,299.00",), ("₹450",), (".5",), ("1e3",)]
+    rows = [(" 9.99 ",), ("12.",), ("NaN",), ("-4.50",), ("abc",), ("",), ("1,299.00",), ("₹450",), (".5",), ("1e3",), ("inf",)]
     df = spark.createDataFrame(rows, "s string")
     got = [r[0] for r in df.select(parse_decimal("s")).collect()]
     assert got[0] == 9.99 and got[1] == 12.0 and got[2] != got[2] and got[3] == -4.5
     assert got[4:8] == [None, None, None, None]
-    assert got[8] == 0.5 and got[9] == 1000.0
+    assert got[8] == 0.5 and got[9] == 1000.0 and got[10] is None
 
 
 def test_roundings(spark):
