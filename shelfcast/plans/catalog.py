@@ -40,6 +40,11 @@ def catalog_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.catalog_map(tables.history(spark, tables_dir))
 
 
+def catalog_map_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand, one row with its products as an ordered array of {product_name, price}."""
+    return ops.catalog_map_nested(tables.history(spark, tables_dir))
+
+
 def product_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product id and price for every stock-sheet name from its first history row."""
     return ops.product_details(tables.stock(spark, tables_dir), tables.history(spark, tables_dir))

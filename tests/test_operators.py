@@ -144,3 +144,15 @@ def test_dashboard_json_and_date_sort(spark):
     assert record == {"trend": {"2026-06-01": 2}, "brands": {"Acme": 2}, "low_stock_items": 1}
     rows = spark.createDataFrame([(0, 2, None), (1, 1, dt.date(2026, 1, 1)), (0, 3, dt.date(2026, 1, 1))], "src int, seq long, date date")
     assert [r["seq"] for r in feat.sort_by_date(rows).collect()] == [3, 1, 2]
+
+
+def test_nested_catalog_map_equals_flat_map(spark):
+    from conftest import data_dir
+    from shelfcast.plans import catalog as plans
+
+    folder = data_dir("sf0.001")
+    nested = plans.catalog_map_nested(spark, folder)
+    exploded = nested.select("brand", F.posexplode("products").alias("position", "p")).select(
+        "brand", F.col("position").cast("int").alias("position"), "p.product_name", "p.price"
+    )
+    assert bag(exploded.collect()) == bag(plans.catalog_map(spark, folder).collect())
