@@ -74,3 +74,15 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     # The known schema also reads back an empty result, which has no data files.
     return spark.read.schema(df.schema).parquet(path)
+
+
+def written_output(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """The output table ``name`` for these inputs: written once (``build()`` gives the
+    DataFrame), then read back on every later call, including after a stop."""
+    from shelfcast.sources import snapshots
+
+    root = workspace(spark, tables_dir, "outputs", name)
+    path = snapshots.version_path(spark, root, 1)
+    if path is None:
+        path = snapshots.write_version(build(), root, 1)
+    return spark.read.parquet(path)
