@@ -11,13 +11,12 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.workspace import materialize
 from shelfcast.operators import catalog as cat
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.plans.sql import clean_history, clean_sales, clean_stock
 from shelfcast.sources import snapshots, tables
-from shelfcast.sources.workspace import workspace
+from shelfcast.sources.workspace import materialize, workspace, written_output
 
 # A forest small enough to train in minutes on one machine; the job's default
 # (ForestParams()) is the full production forest.
@@ -33,11 +32,14 @@ class TrainingInputs:
     history: DataFrame
     sales: DataFrame
     stock: DataFrame
+    tables_dir: str | None = None
     _labelled: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> TrainingInputs:
-        return cls(tables.history(spark, tables_dir), tables.sales(spark, tables_dir), tables.stock(spark, tables_dir))
+        return cls(
+            tables.history(spark, tables_dir), tables.sales(spark, tables_dir), tables.stock(spark, tables_dir), tables_dir
+        )
 
     def conformed(self) -> DataFrame:
         return feat.conformed_sales(self.sales, self.stock, cat.store_dimension(self.history))
@@ -55,7 +57,13 @@ class TrainingInputs:
         return self.labelled().agg(F.avg("units_sold")).scalar()
 
     def codes(self) -> DataFrame:
-        return feat.label_codes(self.labelled())
+        """Label codes of the labelled rows; written once per input set when loaded from a folder."""
+        if self.tables_dir is None:
+            return feat.label_codes(self.labelled())
+        spark = self.history.sparkSession
+        return written_output(spark, self.tables_dir, "label_codes", lambda: feat.label_codes(self.labelled())).select(
+            "label_column", "label", "code"
+        )
 
 
 def enrich_sales_products(spark: SparkSession, tables_dir: str) -> DataFrame:
