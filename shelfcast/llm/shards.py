@@ -19,8 +19,9 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.llm.text_arrays import mix
 
@@ -33,13 +34,24 @@ Answers = dict[str, np.ndarray]
 def deal(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
     """``docs`` with a column ``shard``, and the number of shards.
 
-    Rows are dealt by a hash of all columns that can be hashed, so neither a
-    common key nor rows without one gather in a shard.
+    Rows are dealt by a hash of id and text, so rows without an id don't gather in a shard.
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = max(LEAST_PARTS, -(-total // shard_bytes))
-    keys: list[Column] = [F.col(f"`{f.name}`") for f in docs.schema if f.dataType.simpleString()[:3] not in ("map", "var")]
-    return docs.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")), count
+    return docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", text), F.lit(count)).cast("int")), count
+
+
+def fold(docs: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own`` and all others as one, so that no name clashes with those used here."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in own]
+    return docs.select(*own, F.struct(F.lit(True).alias("_row"), *rest).alias("rest"))
+
+
+def unfold(docs: DataFrame, order: list[str]) -> DataFrame:
+    """The opposite of :func:`fold`: columns in the given order, then new ones."""
+    own = [c for c in docs.columns if c != "rest"]
+    first = [F.col(c) if c in own else F.col(f"rest.`{c}`") for c in order if c in own or c in docs.schema["rest"].dataType.names]
+    return docs.select(*first, *[c for c in own if c not in order])
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -71,7 +83,7 @@ def _read(answers: pa.Table, topic: str, dtype: type, keys: np.ndarray, buckets:
 class Topic:
     """One kind of question.
 
-    ``keys(table, heard)`` gives a shard's distinct keys in ascending order and
+    ``keys(table, heard)`` gives a shard's keys in ascending order and
     a value for each (both arrays; the values have type ``value``).  It must
     give the same keys each time it reads the same shard.  ``heard`` has the
     shard's answers to the topic ``after``, if there is one.
@@ -145,7 +157,7 @@ def ask(shards: DataFrame, topic: Topic, buckets: int, earlier: DataFrame | None
     return asked.groupBy("bucket").applyInArrow(meet, "shard int, topic string, bucket int, answers binary")
 
 
-def conclude(shards: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def conclude(shards: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
     """``finish(texts, answers)`` for every shard."""
 
     def run(key: tuple, table: pa.Table, heard: pa.Table) -> pa.Table:
