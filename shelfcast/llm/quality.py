@@ -128,21 +128,21 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float =
     weigh = lambda hashes: _total(F.transform(hashes, lambda x: F.get(weights, _bucket(x))))
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
-    words, hashes = F.col("_words"), F.col("_hashes")
-    measured = (
-        docs.drop(*MEASURES)
-        .withColumn("_words", _words(F.col("text")))
-        .withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
-        .select(
-            *[F.col(f"`{c}`") for c in docs.columns if c not in MEASURES],
+
+    def measures(words: Column, hashes: Column) -> Column:
+        score = (weigh(hashes) + weigh(_pairs(hashes))) / SCALE / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+        return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
             _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeat_words(hashes).alias("n_repeat_words"),
-            ((weigh(hashes) + weigh(_pairs(hashes))) / SCALE / F.greatest(2 * F.size(hashes) - 1, F.lit(1))).alias("quality_score"),
+            score.alias("quality_score"),
         )
-    )
+
+    # The words are bound once, and inline() keeps a later filter from computing all of this again.
+    bound = F.transform(F.array(_words(F.col("text"))), lambda w: _let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: measures(w, h)))
+    measured = docs.drop(*MEASURES).select("*", F.inline(bound))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality_score") >= threshold))
 
