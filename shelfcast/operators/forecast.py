@@ -216,17 +216,16 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
 def r2(scored: DataFrame, label: str = "units_sold", prediction: str = "prediction") -> DataFrame:
     """1 - SSres/SStot over the rows given (NULL when SStot is 0), in one pass.
 
-    SStot is taken from the sufficient statistics n, sum(y) and sum(y^2), so
-    the rows are scanned once however many partitions they span.
+    SStot is the population variance times n, so the rows are scanned once
+    however many partitions they span, and large sums don't cancel.
     """
     y = F.col(label)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n_valid"),
         F.sum((y - F.col(prediction)) ** 2).alias("_ss_res"),
-        F.sum(y).alias("_sy"),
-        F.sum(y * y).alias("_syy"),
+        F.var_pop(y).alias("_variance"),
     )
-    ss_tot = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("n_valid")
+    ss_tot = F.col("_variance") * F.col("n_valid")
     return stats.select("n_valid", (F.lit(1.0) - F.try_divide(F.col("_ss_res"), ss_tot)).alias("r2"))
 
 

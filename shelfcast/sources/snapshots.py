@@ -87,6 +87,14 @@ def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(complete_versions(spark, root)[version])
 
 
+def read_all(spark: SparkSession, root: str, schema: StructType, below: int | None = None) -> DataFrame:
+    """The rows of all complete snapshots under ``root``, or of those numbered below ``below``."""
+    paths = [p for v, p in complete_versions(spark, root).items() if below is None or v < below]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
     path = version_path(spark, root, version)
     if path is None:

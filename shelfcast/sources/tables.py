@@ -7,29 +7,18 @@ values.  Nothing here drops, merges or reorders rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.text import strip
-from shelfcast.sources import schemas
+from shelfcast.sources import schemas, snapshots
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with a declared schema, columns bound by name and kept in schema order
     (a date-partitioned folder would otherwise return ``date`` last)."""
@@ -37,8 +26,10 @@ def scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """As :func:`scan`, but a missing path reads as an empty table."""
-    if not _exists(spark, path):
+    """As :func:`scan`, but a missing path reads as an empty table.
+
+    The path is looked up in the filesystem that Spark reads it from."""
+    if not snapshots.exists(spark, path):
         return spark.createDataFrame([], schema)
     return scan(spark, path, schema)
 

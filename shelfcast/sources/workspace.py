@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Part of every workspace path; raised when the layout of written state changes,
 # so a job never resumes from files an older version wrote.
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 class WorkspaceNotConfigured(RuntimeError):
@@ -35,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def _input_signature(spark: SparkSession, tables_dir: str) -> str:
-    """Path plus name, size and modification time of each entry of ``tables_dir``.
+    """Path plus name, size and modification time of each file in ``tables_dir``, at any depth.
 
     New or rewritten input files give a new signature, so derived tables and
     models of older data are never reused for newer data.
@@ -45,8 +45,10 @@ def _input_signature(spark: SparkSession, tables_dir: str) -> str:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     entries = []
     if fs.exists(path):
-        for status in fs.listStatus(path):
-            entries.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
     return "|".join([tables_dir.rstrip("/"), *sorted(entries)])
 
 
