@@ -3,8 +3,8 @@
 Grouped prefix join: the shingles of a document are ordered from rare to common
 in the corpus.  Documents above the threshold share a shingle within the first
 quarter or so, the prefix.  Documents with the same prefix and size form one
-group; groups that share a prefix shingle and fit in size are candidates, and
-their members are then compared in full.
+group; groups that share a prefix shingle, and have enough shingles from there on,
+are candidates, and their members are then compared in full.
 
 Large clusters don't form all their pairs.  Every member is first compared with a
 few pivots of each shared shingle, which connects most of a cluster; after that
@@ -122,15 +122,21 @@ def find_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, sh
     )
     # One group for each prefix and size, under its first member.
     groups = materialize(known.groupBy("prefix").agg(F.min("id").alias("first"), F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens")))
-    postings = materialize(groups.select(F.explode("tokens").alias("token"), "prefix", "first", "n"))
-    fits = lambda n, m: (100 * F.least(n, m) >= percent * F.greatest(n, m))
+    # Tokens leave out what only one document has; the fewer such shingles, the nearer a document is to its cluster's middle.
+    rare = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - F.size("tokens")
+    postings = materialize(
+        groups.select(F.posexplode("tokens").alias("place", "token"), "prefix", "first", "n", rare.alias("rare"))
+        .withColumn("place", F.col("place") + F.col("rare"))
+    )
+    # Sets of n and m shingles whose first common one has these places have no more in common than what follows in either.
+    fits = lambda n, place, m, other: (100 + percent) * F.least(n - place, m - other) >= percent * (n + m)
 
     # Every member against the pivots of its group and of the shingles it shares.
-    order = lambda k: F.struct(F.xxhash64(F.lit(k), "first").alias("rank"), "first", "n")
+    order = lambda k: F.struct((F.col("rare") * (k % 2)).alias("rare"), F.xxhash64(F.lit(k), "first").alias("rank"), "first", "n", "place")
     pivots = postings.groupBy("token").agg(F.count("*").alias("held"), F.array(*[F.min(order(k)) for k in range(PIVOTS)]).alias("pivots"))
     near = (
         postings.join(pivots.where("held > 1").select("token", F.explode(F.array_distinct("pivots")).alias("pivot")), "token")
-        .where((F.col("first") != F.col("pivot.first")) & fits(F.col("n"), F.col("pivot.n")))
+        .where((F.col("first") != F.col("pivot.first")) & fits(F.col("n"), F.col("place"), F.col("pivot.n"), F.col("pivot.place")))
         .select("prefix", F.col("pivot.first").alias("b")).distinct()
     )
     members = known.select("id", "prefix")
@@ -145,15 +151,15 @@ def find_similar_documents(docs: DataFrame, size: int = 5, percent: int = 75, sh
     )
     parts = placed.groupBy("prefix", "component").agg(F.count("*").alias("members"))
     spread = materialize(
-        postings.join(parts, "prefix").select("token", "prefix", "n", "component")
-        .union(parts.join(groups, "prefix").select(F.xxhash64("prefix"), "prefix", "n", "component"))
+        postings.join(parts, "prefix").select("token", "prefix", "n", "place", "component")
+        .union(parts.join(groups, "prefix").select(F.xxhash64("prefix"), "prefix", "n", F.lit(0), "component"))
     )
     by_part = spread.groupBy("token", "component").agg(F.count("*").alias("times"))
     mixed = by_part.groupBy("token").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("times", "component")).alias("main")).where("parts > 1")
     open_ = materialize(spread.join(mixed.select("token", "main"), "token"))
-    left = open_.where("component <> main").select("token", F.col("prefix").alias("p"), F.col("n").alias("m"), F.col("component").alias("c"))
+    left = open_.where("component <> main").select("token", F.col("prefix").alias("p"), F.col("n").alias("m"), F.col("place").alias("other"), F.col("component").alias("c"))
     apart = (F.col("component") != F.col("c")) & ((F.col("component") == F.col("main")) | (F.col("component") > F.col("c")))
-    rest = left.join(open_, "token").where(apart & fits(F.col("n"), F.col("m"))).select("p", "c", "prefix", "component").distinct()
+    rest = left.join(open_, "token").where(apart & fits(F.col("n"), F.col("place"), F.col("m"), F.col("other"))).select("p", "c", "prefix", "component").distinct()
     one = placed.select(F.col("prefix").alias("p"), F.col("component").alias("c"), F.col("id").alias("a"))
     other = placed.withColumnRenamed("id", "b")
     pairs = rest.join(one, ["p", "c"]).join(other, ["prefix", "component"]).select("a", "b")
