@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import checkout as ops
+from shelfcast.plans import ingest
 from shelfcast.plans.sql import WS
 from shelfcast.sources import tables
 
 
 def checkout_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Submitted carts priced into sale lines with the promo applied."""
-    return ops.checkout_carts(tables.carts(spark, tables_dir))
+    """Submitted carts priced into sale lines with the promo applied, and appended to the sales table, each cart once."""
+    carts = tables.carts(spark, tables_dir)
+    # The till log goes in first, so that the carts' lines are numbered after it.
+    root = ingest.load_sales_table(spark, tables_dir)
+    ingest.append_checkout_carts(spark, carts, root)
+    return ops.checkout_carts(carts)
 
 
 def cart_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,9 +230,8 @@ def train_demand_model_date_split(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def holdout_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """r2 of the saved series-split model on its usable validation rows."""
-    ensure_model(spark, tables_dir, QUICK_FOREST, "series", "demand_forest")
-    bundle = load_model(spark, tables_dir, QUICK_FOREST, "demand_forest")
+    """r2 of the saved series-split model on its usable validation rows; a missing model is an error."""
+    bundle = load_model(spark, tables_dir)
     features = write_feature_table(spark, tables_dir, "series")
     valid = features.where(~F.col("is_train") & F.col("usable"))
     return fc.r2(fc.predict(bundle.model, valid))

@@ -1,5 +1,9 @@
 """Model-backed queries on the small tables: consistency with their own model and with each other."""
 
+import shutil
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -10,6 +14,22 @@ from shelfcast.plans import catalog, forecasting, streams, training
 from shelfcast.sources import tables
 
 
+@pytest.fixture(scope="module", autouse=True)
+def saved_model(spark):
+    training.train_demand_model(spark, data_dir("sf0.001"))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [training.holdout_r2, forecasting.score_forecast_requests, forecasting.reorder_advice_all_series, streams.stream_forecast_scoring],
+)
+def test_scoring_without_a_saved_model_is_an_error(spark, query):
+    untrained = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copytree(data_dir("sf0.001"), untrained, dirs_exist_ok=True)
+    with pytest.raises(FileNotFoundError):
+        query(spark, untrained)
+
+
 def test_holdout_r2_equals_training_report(spark):
     folder = data_dir("sf0.001")
     report = training.train_demand_model(spark, folder).first()
