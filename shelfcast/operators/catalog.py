@@ -87,7 +87,7 @@ def product_details(stock: DataFrame, history: DataFrame) -> DataFrame:
     defaults ``P0001`` and 0.0 with ``found`` false.
     """
     names = stock.where(F.col("product_name").isNotNull()).select("product_name").distinct()
-    first = first_rows(history, "product_name", ["product_name", "product_id", "price"]).withColumn("_found", F.lit(True))
+    first = first_rows(history, "product_name", ["product_id", "price"]).withColumn("_found", F.lit(True))
     joined = names.join(first, "product_name", "left")
     found = F.col("_found").isNotNull()
     return joined.select(
@@ -107,19 +107,15 @@ def catalog_price(stock: DataFrame, history: DataFrame) -> DataFrame:
 def first_rows(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """For each non-NULL ``key``, ``columns`` of its row with the smallest seq (seq is unique).
 
-    ``min(seq)`` is a hash aggregate on a number; the row is then fetched with
-    an equi-join on the unique seq.  Carrying the text columns through
-    ``min_by`` instead would plan a sort-based aggregate.
+    Each task reduces its rows to one for each key before anything is shuffled.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    first = keyed.groupBy(key).agg(F.min("seq").alias("_first_seq"))
-    others = [c for c in columns if c != key]
-    return first.join(keyed.select(F.col("seq").alias("_first_seq"), *others), "_first_seq").select(key, *others)
+    first = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min_by(F.struct(*columns), "seq").alias("_first"))
+    return first.select(key, "_first.*")
 
 
 def store_dimension(history: DataFrame) -> DataFrame:
     """Region and location of each store, both taken from its first history row."""
-    return first_rows(history, "store_id", ["store_id", "region", "location_detail"])
+    return first_rows(history, "store_id", ["region", "location_detail"])
 
 
 def series_summary(history: DataFrame) -> DataFrame:

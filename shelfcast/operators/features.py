@@ -93,6 +93,25 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("units_sold").isNotNull())
 
 
+def model_rows(history: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """The labelled rows of :func:`training_set`, with only the columns that the model's features need.
+
+    Names and locations are left out, so sales need no join with the stores.
+    """
+    lines = enriched_sales(sales, stock).select(
+        F.lit(1).alias("src"),
+        "seq",
+        F.col("branch").alias("store_id"),
+        "product_id",
+        "date",
+        F.col("quantity").cast("double").alias("units_sold"),
+        F.lit(0).cast("long").alias("inventory_level"),
+        "price",
+        F.lit(0).cast("int").alias("holiday_promotion"),
+    )
+    return labelled(history.withColumn("src", F.lit(0)).select(lines.columns).unionByName(lines))
+
+
 def global_sales_mean(rows: DataFrame) -> DataFrame:
     """Count and mean of units over labelled rows (one row)."""
     return labelled(rows).agg(F.count(F.lit(1)).alias("n"), F.avg("units_sold").alias("mean"))

@@ -6,6 +6,7 @@ back, which cuts its lineage before the forest makes its many passes over it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from shelfcast.sources.workspace import materialize, workspace, written_output
 # (ForestParams()) is the full production forest.
 QUICK_FOREST = fc.ForestParams(num_trees=40, max_depth=12)
 # Bumped whenever the feature logic changes, so saved tables of older code are not reused.
-FEATURE_LAYOUT = "features-v1"
+FEATURE_LAYOUT = "features-v2"
 
 
 @dataclass
@@ -47,23 +48,34 @@ class TrainingInputs:
     def rows(self) -> DataFrame:
         return feat.training_set(self.history, self.conformed())
 
+    def model_rows(self) -> DataFrame:
+        """Labelled training rows with the columns that features need."""
+        return feat.model_rows(self.history, self.sales, self.stock)
+
     def labelled(self) -> DataFrame:
-        """Labelled training rows, written once and shared by positions, codes and the mean."""
+        """The same rows, written once and shared by the passes that number them."""
         if self._labelled is None:
-            self._labelled = materialize(feat.labelled(self.rows()))
+            self._labelled = materialize(self.model_rows())
         return self._labelled
 
+    def _written(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """``build()``, written once per input set when loaded from a folder."""
+        if self.tables_dir is None:
+            return build()
+        return written_output(self.history.sparkSession, self.tables_dir, name, build)
+
     def mean(self) -> Column:
-        return self.labelled().agg(F.avg("units_sold")).scalar()
+        """The mean units of the labelled rows."""
+        return self._written("global_mean", lambda: feat.global_sales_mean(self.model_rows())).select("mean").scalar()
 
     def codes(self) -> DataFrame:
-        """Label codes of the labelled rows; written once per input set when loaded from a folder."""
-        if self.tables_dir is None:
-            return feat.label_codes(self.labelled())
-        spark = self.history.sparkSession
-        return written_output(spark, self.tables_dir, "label_codes", lambda: feat.label_codes(self.labelled())).select(
-            "label_column", "label", "code"
-        )
+        """Label codes of the labelled rows."""
+
+        def build() -> DataFrame:
+            # One pass over the rows; numbering then reads only the distinct labels.
+            return feat.label_codes(materialize(self.model_rows().select("store_id", "product_id").distinct()))
+
+        return self._written("label_codes", build).select("label_column", "label", "code")
 
 
 def enrich_sales_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +95,7 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def global_sales_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean units over labelled training rows, the lag fallback."""
-    return feat.global_sales_mean(TrainingInputs.load(spark, tables_dir).rows())
+    return feat.global_sales_mean(TrainingInputs.load(spark, tables_dir).model_rows())
 
 
 def label_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +192,7 @@ def train_and_save(
     train = features.where(F.col("is_train") & F.col("usable"))
     model = fc.fit_demand_model(train, params)
     inputs = TrainingInputs.load(spark, tables_dir)
-    mean = inputs.labelled().agg(F.avg("units_sold")).first()[0]
+    mean = spark.range(1).select(inputs.mean()).first()[0]
     return fc.save_bundle(model, inputs.codes(), mean, params, _model_root(spark, tables_dir, name, params))
 
 

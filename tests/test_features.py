@@ -6,8 +6,11 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from helpers import bag
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
+from shelfcast.plans.training import TrainingInputs
 
 
 def _series(spark):
@@ -70,3 +73,9 @@ def test_label_codes_sort_by_code_point_and_put_null_last(spark):
     df = spark.createDataFrame([("P2",), ("P10",), ("P1",), (None,), ("P2",)], "product_id string").withColumn("store_id", F.lit("S1"))
     codes = {r["label"]: r["code"] for r in feat.label_codes(df, ("product_id",)).collect()}
     assert codes == {"P1": 0, "P10": 1, "P2": 2, None: 3}
+
+
+def test_model_rows_are_the_labelled_training_rows(spark):
+    inputs = TrainingInputs.load(spark, data_dir("sf0.001"))
+    rows = inputs.model_rows()
+    assert bag(rows.collect()) == bag(feat.labelled(inputs.rows()).select(rows.columns).collect())

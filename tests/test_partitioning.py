@@ -33,3 +33,14 @@ def test_lags_and_codes_ignore_partitioning(spark):
 
     assert bag(features(rows).collect()) == bag(features(other).collect())
     assert bag(feat.label_codes(feat.labelled(rows)).collect()) == bag(feat.label_codes(feat.labelled(other)).collect())
+
+
+def test_store_dimension_reduces_before_it_shuffles(spark):
+    history = spark.createDataFrame(
+        [("S1", 2, "late", None), ("S1", 1, None, "first"), (None, 0, "none", "none"), ("S2", 3, "x", "y")],
+        "store_id string, seq long, region string, location_detail string",
+    )
+    stores = cat.store_dimension(history)
+    assert bag(stores.collect()) == bag([("S1", None, "first"), ("S2", "x", "y")])
+    plan = stores._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "partial_min_by" in plan
