@@ -1,14 +1,16 @@
 """Near-duplicate embeddings by NN-descent.
 
-Every vector has 256 sign bits of random projections; few different bits mean a
-small angle.  A first neighbour graph links vectors that fall next to each other
-in buckets of these bits.  It is refined through neighbours of neighbours, and
-edges at or above the threshold, by exact cosine, give the components.
-
-A vector whose whole list is above the threshold is saturated: it has more links
-than the list can hold.  Links never leave a component, so lists are enlarged to
-the whole component and compared exactly, in blocks.  A sample of vectors is
-compared with all rows, and the search goes on with new projections while too many
+Equal vectors are searched as one point that knows its number of copies.  Every
+point has 256 sign bits of random projections; few different bits mean a small
+angle.  A first neighbour graph links points that fall next to each other in
+buckets of these bits.  It is refined through neighbours of neighbours, and edges
+at or above the threshold, by exact cosine, give the components.
+
+A point whose whole list is above the threshold is saturated: it may have more links
+than the list can hold.  Its list is enlarged by its component, whose members are
+all compared exactly, in blocks, and the search goes on for the closest points
+outside of it, until no list is filled with links.  A sample of points is
+compared with all others, and the search goes on with new projections while too many
 of their links are missing.
 """
 
@@ -34,28 +36,43 @@ ATTEMPTS = 4
 SIGNS = ["s0", "s1", "s2", "s3"]
 
 
-def unit_vectors(vectors: DataFrame, seed: int) -> DataFrame:
-    """id, label, unit (doubles of length one) and sign bits, for vectors that can have links."""
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """id, label and unit (doubles of length one), for vectors that can have links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn: dict[int, np.ndarray] = {}
         for batch in batches:
             rows = []
             for i, label, x in zip(*(batch.column(c).to_pylist() for c in ("id", "label", "embedding"))):
                 x = np.array([np.nan if v is None else v for v in x], np.float64)
                 if len(x) and np.isfinite(x).all() and x.any():
                     x = x / np.abs(x).max()
-                    x /= np.linalg.norm(x)
-                    if len(x) not in drawn:  # the same projections on every machine
-                        drawn[len(x)] = np.random.default_rng([seed, len(x)]).standard_normal((len(x), 256))
-                    rows.append((i, label, x.tobytes(), *np.packbits(x @ drawn[len(x)] > 0).view(np.int64).tolist()))
-            columns = list(zip(*rows)) or [[]] * 7
-            types = [pa.int64(), batch.schema.field("label").type, pa.binary(), *[pa.int64()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "label", "unit", *SIGNS])
+                    x = x / np.linalg.norm(x) + 0.0  # no negative zeros: equal vectors have equal bytes
+                    rows.append((i, label, x.tobytes()))
+            columns = list(zip(*rows)) or [[]] * 3
+            types = [pa.int64(), batch.schema.field("label").type, pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "label", "unit"])
 
     usable = vectors.where("id is not null and label is not null and embedding is not null")
-    kind = dict(vectors.dtypes)["label"]
-    return usable.mapInArrow(run, f"id long, label {kind}, unit binary, " + ", ".join(f"{s} long" for s in SIGNS))
+    return usable.mapInArrow(run, f"id long, label {dict(vectors.dtypes)['label']}, unit binary")
+
+
+def sign_bits(points: DataFrame, seed: int) -> DataFrame:
+    """id, label and the sign bits of the points' random projections."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn: dict[int, np.ndarray] = {}
+        for batch in batches:
+            signs = np.zeros((batch.num_rows, len(SIGNS)), np.int64)
+            for k, x in enumerate(batch.column("unit").to_pylist()):
+                x = np.frombuffer(x)
+                if len(x) not in drawn:  # the same projections on every machine
+                    drawn[len(x)] = np.random.default_rng([seed, len(x)]).standard_normal((len(x), 256))
+                signs[k] = np.packbits(x @ drawn[len(x)] > 0).view(np.int64)
+            columns = [batch.column("id"), batch.column("label"), *map(pa.array, signs.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "label", *SIGNS])
+
+    kind = dict(points.dtypes)["label"]
+    return points.select("id", "label", "unit").mapInArrow(run, f"id long, label {kind}, " + ", ".join(f"{s} long" for s in SIGNS))
 
 
 def _apart() -> Column:
@@ -64,28 +81,45 @@ def _apart() -> Column:
 
 
 def _closest(pairs: DataFrame) -> DataFrame:
-    """The best :data:`LIST` neighbours v of each u; pairs count in both directions."""
-    both = pairs.select("u", "v").union(pairs.select("v", "u")).where("u.id <> v.id").groupBy(F.col("u.id").alias("a"), F.col("v.id").alias("b"))
+    """The best :data:`LIST` neighbours v of each u outside its component; pairs count in both directions."""
+    apart = pairs.where("u.component <> v.component")
+    both = apart.select("u", "v").union(apart.select("v", "u")).groupBy(F.col("u.id").alias("a"), F.col("v.id").alias("b"))
     ranked = both.agg(F.first("u").alias("u"), F.first("v").alias("v")).withColumn("apart", _apart())
     order = Window.partitionBy("a").orderBy("apart", "b")
     return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LIST).select("u", "v")
 
 
-def neighbour_graph(units: DataFrame, count: int) -> DataFrame:
-    """u and v (structs of id, label and sign bits): each vector's closest others of its label that were found."""
-    point = units.select(F.struct("id", "label", *SIGNS).alias("u"))
-    bits = min(16, max(4, (count // 32).bit_length()))
+def _before(placed: DataFrame, bucket: list[Column], order: list[Column]) -> DataFrame:
+    """u and v: each point with the three that stand before its run of one component in the bucket."""
+    beside = Window.partitionBy(*bucket).orderBy(*order)
+    last = F.lag("u.component").over(beside)
+    starts = placed.withColumn("v", F.when(last.isNull() | (last != F.col("u.component")), F.array(*[F.lag("u", k).over(beside) for k in (1, 2, 3)])))
+    so_far = beside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.select("u", F.last("v", ignorenulls=True).over(so_far).alias("v")).select("u", F.explode("v").alias("v")).where("v is not null")
+
+
+def neighbour_graph(points: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """a and b (ids): for each of ``points`` (id, label, component, sign bits) the closest others of its label that were
+    found outside its component.  ``known`` has neighbours (a, b) inside components, through which the search may go."""
+    point = points.select("label", F.struct("id", "component", *SIGNS).alias("u"))
+    bits = min(16, max(4, (points.count() // 32).bit_length()))
     slices = F.array(*[F.shiftrightunsigned(F.col(f"u.{s}"), 16 * k).bitwiseAND(F.lit((1 << 16) - 1)) for s in SIGNS for k in range(4)])
-    placed = point.select("u", F.posexplode(slices).alias("table", "slice"))
-    beside = Window.partitionBy("u.label", "table", F.shiftright("slice", 16 - bits)).orderBy("slice", *[f"u.{s}" for s in SIGNS], "u.id")
-    followed = placed.select("u", F.array(*[F.lead("u", k).over(beside) for k in (1, 2, 3)]).alias("next"))
-    near = followed.select("u", F.explode("next").alias("v")).where("v is not null")
+    placed = point.select("label", "u", F.posexplode(slices).alias("table", "slice"))
+    bucket = [F.col("label"), F.col("table"), F.shiftright("slice", 16 - bits)]
+    order = [F.col(c) for c in ("slice", *[f"u.{s}" for s in SIGNS], "u.id")]
+    near = _before(placed, bucket, order)
+    if known is not None:
+        near = near.union(_before(placed, bucket, [c.desc() for c in order]))
+        ends = point.select(F.col("u.id").alias("a"), "u")
+        known = known.join(ends, "a").join(ends.select(F.col("a").alias("b"), F.col("u").alias("v")), "b").select("u", "v")
+        known = materialize(known.distinct())
     graph = materialize(_closest(near))
     for _ in range(ROUNDS):
-        onward = graph.select(F.col("u.id").alias("via"), F.col("v").alias("w"))
-        further = graph.withColumn("via", F.col("v.id")).join(onward, "via").select("u", F.col("w").alias("v"))
+        steps = graph if known is None else graph.union(known)
+        onward = steps.select(F.col("u.id").alias("via"), F.col("v").alias("w"))
+        further = steps.withColumn("via", F.col("v.id")).join(onward, "via").select("u", F.col("w").alias("v"))
         graph = materialize(_closest(graph.union(further)))
-    return graph
+    return graph.select(F.col("u.id").alias("a"), F.col("v.id").alias("b"))
 
 
 def _cosines(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
@@ -102,18 +136,41 @@ def _cosines(pairs: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(run, "a long, b long")
 
 
-def _counted(units: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """id and n_links: others in the component whose cosine reaches the threshold, compared block by block."""
-    members = materialize(units.join(labels, "id").select("id", "component", "unit"))
+def _linked(points: DataFrame, seed: int, threshold: float, pairs: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` (a, b) and those that one set of projections finds besides, and their components.
+
+    Two points miss each other for want of room only if both lists are filled with
+    links.  Such points are searched again without their components' members.
+    """
+    signed = materialize(sign_bits(points, seed))
+    labels = None if pairs is None else components(pairs)
+    searched, known = signed, pairs
+    while True:
+        component = F.col("id") if labels is None else F.coalesce("component", "id")
+        placed = searched if labels is None else searched.join(labels, "id", "left")
+        graph = neighbour_graph(materialize(placed.withColumn("component", component)), known)
+        near = materialize(_cosines(graph, points, threshold))
+        pairs = near if pairs is None else pairs.union(near)
+        known = graph if known is None else known.union(graph)
+        if labels is None or not near.isEmpty():
+            labels = components(pairs)
+        full = near.groupBy(F.col("a").alias("id")).count().where(F.col("count") >= LIST).select("id")
+        searched = materialize(signed.join(full, "id"))
+        if searched.isEmpty():
+            return pairs, labels
+
+
+def _counted(points: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """id and n_links: copies of others in the component whose cosine reaches the threshold, compared block by block."""
+    members = materialize(points.join(labels, "id").select("id", "component", "unit", "copies"))
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = materialize(members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asking = dealt.select("component", "block", every.alias("other"), "id", "unit", F.lit(True).alias("asks"))
-    asked = dealt.select("component", every.alias("block"), F.col("block").alias("other"), "id", "unit", F.lit(False).alias("asks"))
+    asking = dealt.select("component", "block", every.alias("other"), "id", "unit", "copies", F.lit(True).alias("asks"))
+    asked = dealt.select("component", every.alias("block"), F.col("block").alias("other"), "id", "unit", "copies", F.lit(False).alias("asks"))
 
     def compare(table: pa.Table) -> pa.Table:
-        asks = table.column("asks").to_numpy()
-        ids = table.column("id").to_numpy()
+        asks, ids, copies = (table.column(c).to_numpy() for c in ("asks", "id", "copies"))
         units = table.column("unit").to_pylist()
         links = np.zeros(len(ids), np.int64)
         for size in {len(x) for x in units}:
@@ -121,7 +178,7 @@ def _counted(units: DataFrame, labels: DataFrame, threshold: float) -> DataFrame
             x, y = (np.flatnonzero(fit & side) for side in (asks, ~asks))
             if len(x) and len(y):
                 near = np.array([np.frombuffer(units[k]) for k in x]) @ np.array([np.frombuffer(units[k]) for k in y]).T >= threshold
-                links[x] = (near & (ids[x][:, None] != ids[y])).sum(axis=1)
+                links[x] = (near & (ids[x][:, None] != ids[y])) @ copies[y]
         return pa.table({"id": ids[asks], "links": links[asks]})
 
     compared = asking.union(asked).groupBy("component", "block", "other").applyInArrow(compare, "id long, links long")
@@ -134,15 +191,15 @@ def _recall(units: DataFrame, found: DataFrame, threshold: float) -> float:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels, others = (batch.column(c).to_pylist() for c in ("id", "label", "unit"))
+            ids, labels, others, copies = (batch.column(c).to_pylist() for c in ("id", "label", "unit", "copies"))
             fits = lambda q, i, label, x: i != q.id and label == q.label and len(x) == len(q.unit)
             hits = [
-                sum(1 for i, l, x in zip(ids, labels, others) if fits(q, i, l, x) and np.frombuffer(x) @ np.frombuffer(q.unit) >= threshold)
+                sum(n for i, l, x, n in zip(ids, labels, others, copies) if fits(q, i, l, x) and np.frombuffer(x) @ np.frombuffer(q.unit) >= threshold)
                 for q in sample
             ]
             yield pa.RecordBatch.from_arrays([pa.array([q.id for q in sample], pa.int64()), pa.array(hits, pa.int64())], ["id", "hits"])
 
-    true = units.select("id", "label", "unit").mapInArrow(run, "id long, hits long").groupBy("id").agg(F.sum("hits").alias("hits"))
+    true = units.select("id", "label", "unit", "copies").mapInArrow(run, "id long, hits long").groupBy("id").agg(F.sum("hits").alias("hits"))
     total = true.join(found, "id", "left").agg(F.sum("hits").alias("all"), F.sum(F.coalesce("n_links", F.lit(0))).alias("found")).first()
     return (total.found or 0) / total["all"] if total["all"] else 1.0
 
@@ -158,17 +215,18 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFra
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding")
     single = rows.groupBy("id").agg(F.min(F.struct("label", "embedding")).alias("x")).select("id", "x.label", "x.embedding")
+    units = materialize(unit_vectors(single))
+    points = materialize(units.groupBy("label", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     pairs = None
     for attempt in range(ATTEMPTS):
-        units = materialize(unit_vectors(single, attempt))
-        graph = neighbour_graph(units, units.count())
-        near = _cosines(graph.select(F.col("u.id").alias("a"), F.col("v.id").alias("b")), units, threshold)
-        pairs = materialize(near if pairs is None else pairs.union(near).distinct())
-        labels = components(pairs)
-        counts = materialize(_counted(units, labels, threshold))
-        if _recall(units, counts, threshold) >= RECALL:
+        pairs, labels = _linked(points, attempt, threshold, pairs)
+        counts = materialize(_counted(points, labels, threshold))
+        if _recall(points, counts, threshold) >= RECALL:
             break
-    known = labels.join(counts, "id")
+    known = points.join(labels.join(counts, "id"), "id", "left").select(
+        "label", "unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
+    )
+    known = units.join(known, ["label", "unit"]).select("id", "n_links", "component")
     joined = vectors.select(F.col("vec_id").cast("long").alias("id")).join(known, "id", "left")
     component = F.coalesce("component", "id")
     return joined.select(

@@ -29,3 +29,14 @@ def test_links_match_brute_force(spark):
     assert np.mean([got[k].component_id == label[k] for k in range(len(good))]) > 0.97
     assert all(got[k].n_links == 0 and got[k].component_id == k and got[k].kept for k in range(800, 806))
     assert find_similar_vectors(docs.limit(0)).count() == 0
+
+
+def test_full_neighbour_lists_hide_no_other_group(spark):
+    rng = np.random.default_rng(3)
+    x, y = np.linalg.qr(rng.standard_normal((24, 2)))[0].T
+    ends = [x, 0.95 * x + np.sqrt(1 - 0.95**2) * y]
+    for noise in (0, 0.002):  # equal copies, and copies that differ a little
+        rows = [(k, (ends[k % 2] + noise * rng.standard_normal(24)).tolist(), 1) for k in range(40)]
+        rows += [(k, rng.standard_normal(24).tolist(), 1) for k in range(40, 400)]
+        got = find_similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("vec_id < 40").collect()
+        assert {(r.n_links, r.component_id, r.kept) for r in got} == {(39, 0, True), (39, 0, False)}
