@@ -9,9 +9,12 @@ at or above the threshold, by exact cosine, give the components.
 A point whose whole list is above the threshold is saturated: it may have more links
 than the list can hold.  Its list is enlarged by its component, whose members are
 all compared exactly, in blocks, and the search goes on for the closest points
-outside of it, until no list is filled with links.  A sample of points is
-compared with all others, and the search goes on with new projections while too many
-of their links are missing.
+outside of it, until no list is filled with links.
+
+A sample of points is compared with all others.  The search goes on with new
+projections while the points that have links, or those that have only a few, miss
+too many of them on average.  Where the sample holds too few such points to tell,
+the search goes on until new projections add almost nothing.
 """
 
 from __future__ import annotations
@@ -30,9 +33,11 @@ from shelfcast.sources.workspace import materialize
 LIST = 8
 ROUNDS = 2
 BLOCK = 512
-AUDITED = 200
+AUDITED = (2048, 16384)
+FEW = 3
+SEEN = 50
 RECALL = 0.98
-ATTEMPTS = 4
+ATTEMPTS = 12
 SIGNS = ["s0", "s1", "s2", "s3"]
 
 
@@ -185,23 +190,49 @@ def _counted(points: DataFrame, labels: DataFrame, threshold: float) -> DataFram
     return compared.groupBy("id").agg(F.sum("links").alias("n_links"))
 
 
-def _recall(units: DataFrame, found: DataFrame, threshold: float) -> float:
-    """The share of the links of a fixed-size sample, by comparison with all vectors, that ``found`` (id, n_links) has."""
-    sample = units.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "label", "unit").collect()
+def _sampled(points: DataFrame, size: int, threshold: float) -> DataFrame:
+    """id and n_links of those of ``size`` random points that have links, by comparison with all points."""
+    sample: dict[tuple, list] = {}
+    for q in points.orderBy(F.xxhash64("id"), "id").limit(size).select("id", "label", "unit").collect():
+        sample.setdefault((q.label, len(q.unit)), []).append((q.id, np.frombuffer(q.unit)))
+    asked = {key: (np.array([i for i, _ in rows]), np.array([x for _, x in rows])) for key, rows in sample.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = {key: np.zeros(len(ids), np.int64) for key, (ids, _) in asked.items()}
         for batch in batches:
-            ids, labels, others, copies = (batch.column(c).to_pylist() for c in ("id", "label", "unit", "copies"))
-            fits = lambda q, i, label, x: i != q.id and label == q.label and len(x) == len(q.unit)
-            hits = [
-                sum(n for i, l, x, n in zip(ids, labels, others, copies) if fits(q, i, l, x) and np.frombuffer(x) @ np.frombuffer(q.unit) >= threshold)
-                for q in sample
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array([q.id for q in sample], pa.int64()), pa.array(hits, pa.int64())], ["id", "hits"])
-
-    true = units.select("id", "label", "unit", "copies").mapInArrow(run, "id long, hits long").groupBy("id").agg(F.sum("hits").alias("hits"))
-    total = true.join(found, "id", "left").agg(F.sum("hits").alias("all"), F.sum(F.coalesce("n_links", F.lit(0))).alias("found")).first()
-    return (total.found or 0) / total["all"] if total["all"] else 1.0
+            for start in range(0, batch.num_rows, BLOCK):
+                others: dict[tuple, list] = {}
+                for i, label, x, n in zip(*(c.to_pylist() for c in batch.slice(start, BLOCK).columns)):
+                    others.setdefault((label, len(x)), []).append((i, np.frombuffer(x), n))
+                for key in others.keys() & asked.keys():
+                    ids, units, copies = map(np.array, zip(*others[key]))
+                    near = (units @ asked[key][1].T >= threshold) & (ids[:, None] != asked[key][0])
+                    links[key] += copies @ near
+        for key, (ids, _) in asked.items():
+            yield pa.RecordBatch.from_arrays([pa.array(ids[links[key] > 0]), pa.array(links[key][links[key] > 0])], ["id", "n_links"])
+
+    partial = points.select("id", "label", "unit", "copies").mapInArrow(run, "id long, n_links long")
+    return partial.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _recall(found: DataFrame, true: DataFrame) -> tuple[float, int]:
+    """The mean share of its ``true`` links (id, n_links) that a point has in ``found``, of all points or of those with
+    few links, whichever is lower; and how many have few."""
+    share = F.coalesce(F.col("found.n_links"), F.lit(0)) / F.col("true.n_links")
+    few = F.col("true.n_links") <= FEW
+    joined = true.where("n_links > 0").alias("true").join(found.alias("found"), F.col("true.id") == F.col("found.id"), "left")
+    row = joined.agg(F.avg(share).alias("all"), F.avg(F.when(few, share)).alias("few"), F.count_if(few).alias("n_few")).first()
+    return min((x for x in (row["all"], row.few) if x is not None), default=1.0), row.n_few
+
+
+def audit(points: DataFrame, found: DataFrame, threshold: float) -> tuple[float, bool]:
+    """The recall of ``found`` (id, n_links) in a sample, and whether the sample was large enough to tell."""
+    total = points.count()
+    for size in AUDITED:
+        recall, n_few = _recall(found, _sampled(points, size, threshold))
+        if recall < RECALL or n_few >= SEEN or size >= total:
+            return recall, True
+    return recall, False
 
 
 def find_similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
@@ -212,17 +243,22 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFra
     null, zero or empty, or have null or non-finite components, and rows without
     a label or an id link with nothing.  Vectors of different lengths don't link.
     Rows that repeat an id count as one vector, the first by label and components.
+    Raises RuntimeError if too many links are still missing after :data:`ATTEMPTS` searches.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding")
     single = rows.groupBy("id").agg(F.min(F.struct("label", "embedding")).alias("x")).select("id", "x.label", "x.embedding")
     units = materialize(unit_vectors(single))
     points = materialize(units.groupBy("label", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    pairs = None
+    pairs = counts = None
     for attempt in range(ATTEMPTS):
+        before = counts
         pairs, labels = _linked(points, attempt, threshold, pairs)
         counts = materialize(_counted(points, labels, threshold))
-        if _recall(points, counts, threshold) >= RECALL:
+        recall, certain = audit(points, counts, threshold)
+        if recall >= RECALL and (certain or (before is not None and _recall(before, counts)[0] >= RECALL)):
             break
+    else:
+        raise RuntimeError(f"links are missing after {ATTEMPTS} searches: recall {recall:.3f} in the sample, wanted {RECALL}")
     known = points.join(labels.join(counts, "id"), "id", "left").select(
         "label", "unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
     )

@@ -1,7 +1,9 @@
 """Vector links against brute force on small invented vectors."""
 
 import numpy as np
+import pytest
 
+from shelfcast.llm import similar_vectors
 from shelfcast.llm.similar_vectors import find_similar_vectors
 
 
@@ -40,3 +42,19 @@ def test_full_neighbour_lists_hide_no_other_group(spark):
         rows += [(k, rng.standard_normal(24).tolist(), 1) for k in range(40, 400)]
         got = find_similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).where("vec_id < 40").collect()
         assert {(r.n_links, r.component_id, r.kept) for r in got} == {(39, 0, True), (39, 0, False)}
+
+
+def test_a_large_group_does_not_hide_lost_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((31, 24))
+    rows = [(k, (centres[0 if k < 300 else k % 30 + 1] + 0.01 * rng.standard_normal(24)).tolist(), 1) for k in range(360)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    points = similar_vectors.unit_vectors(vectors.withColumnRenamed("vec_id", "id")).selectExpr("*", "1L as copies")
+    found = spark.range(300).selectExpr("id", "299L as n_links")
+    assert similar_vectors.audit(points, found, 0.93) == (0, True)
+    whole = found.union(spark.range(300, 360).selectExpr("id", "1L"))
+    assert similar_vectors.audit(points, whole, 0.93) == (1, True)
+    monkeypatch.setattr(similar_vectors, "ATTEMPTS", 1)
+    monkeypatch.setattr(similar_vectors, "neighbour_graph", lambda points, known=None: points.selectExpr("id as a", "id as b").limit(0))
+    with pytest.raises(RuntimeError, match="recall 0.000"):
+        find_similar_vectors(vectors)
