@@ -5,12 +5,17 @@ A license wording is written as a template: plain words are mandatory,
 words of any kind, such as a name or a year.  Templates are compiled into
 automata over words; a text carries the license where an automaton accepts,
 that is, where the mandatory wording stands exactly.
+
+The full license texts are templates in the folder ``license_texts``.  Besides,
+there are the notices and short statements that put a work under a license by
+its name and version.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +24,46 @@ from pyspark.sql import functions as F
 #: Names that count wherever their words stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Notices by SPDX-style label; each template begins with a mandatory word.
-TEMPLATES = {
-    "apache-2.0": ["licensed under the apache license [[,]] version 2.0"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that"],
-    "cc-by-4.0": ["licensed under [[a]] [[the]] cc by 4.0", "licensed under [[a]] [[the]] creative commons attribution 4.0"],
-    "cc-by-nc-4.0": ["licensed under [[a]] [[the]] cc by-nc 4.0"],
-    "gpl-2.0": ["licensed under the [[terms of the]] gnu general public license version 2"],
-    "gpl-3.0": ["licensed under the [[terms of the]] gnu general public license version 3"],
-    "mit-notice": [
-        "released under the [[{{2}}]] mit license",
-        "licensed under the [[{{2}}]] mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software "
-        "[[and associated documentation files {{4}}]] to deal in the software without restriction",
+_GPL_GRANT = (
+    "free software you can redistribute it and/or modify it under the terms of the GNU General Public License "
+    "as published by the Free Software Foundation [[either]] version %s [[of the License]] [[or at your option any later version]] "
+    "[[{{6}} distributed in the hope that it will be useful but WITHOUT ANY WARRANTY without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE See the GNU General Public License for more details]]"
+)
+
+#: Notices and statements by SPDX-style label; each template begins with a mandatory word.
+NOTICES = {
+    "apache-2.0": [
+        "licensed under the apache license [[,]] version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the License) you may not use {{4}} except in compliance with the License "
+        "You may obtain a copy of the License at {{1}} www.apache.org/licenses/LICENSE-2.0 [[{{1}}]] "
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        "AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+        "See the License for the specific language governing permissions and limitations under the License",
+    ],
+    "cc-by-4.0": [
+        "licensed under [[a]] [[the]] cc by 4.0",
+        "licensed under [[a]] [[the]] creative commons attribution 4.0 [[international]] [[license]]",
     ],
+    "cc-by-nc-4.0": [
+        "licensed under [[a]] [[the]] cc by-nc 4.0",
+        "licensed under [[a]] [[the]] creative commons attribution noncommercial 4.0 [[international]] [[license]]",
+        "licensed under [[a]] [[the]] creative commons attribution non-commercial 4.0 [[international]] [[license]]",
+    ],
+    "gpl-2.0": ["licensed under the [[terms of the]] gnu general public license version 2", _GPL_GRANT % 2],
+    "gpl-3.0": ["licensed under the [[terms of the]] gnu general public license version 3", _GPL_GRANT % 3],
+    "mit-notice": ["released under the [[{{2}}]] mit license", "licensed under the [[{{2}}]] mit license"],
 }
 
+
+def _full_texts() -> dict[str, str]:
+    """The templates of whole license texts by label."""
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("license_texts").iterdir() if f.name.endswith(".txt")}
+
+
+FULL_TEXTS = _full_texts()
+TEMPLATES = {x: NOTICES.get(x, []) + [t for label, t in FULL_TEXTS.items() if label == x] for x in sorted({*NOTICES, *FULL_TEXTS})}
+
 #: Everything in ASCII but letters and digits separates words; A-Z becomes a-z.
 _FOLD = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 
@@ -105,9 +134,10 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
     Words are runs of ASCII letters and digits and of all other characters beyond
     ASCII; A-Z counts as a-z.  Returns for each row doc_id, n_words, and ``found``,
     an array of (label, by_template, first_word, n_words) in order of place: one for
-    each place of a phrase and each accepted template.  Null text has no words.
+    each place of a phrase and each accepted template, without those that lie within
+    a longer one of their label.  Null text has no words.
     """
-    automata = [(label, Automaton(t)) for label, texts in templates.items() for t in texts]
+    automata = {label: [Automaton(t) for t in texts] for label, texts in templates.items()}
     names = [(label, b" ".join(_words(phrase))) for phrase, label in phrases.items()]
     found_type = pa.list_(
         pa.struct([("label", pa.string()), ("by_template", pa.bool_()), ("first_word", pa.int64()), ("n_words", pa.int64())])
@@ -117,10 +147,12 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
         words = _words(text or "")
         line = b" " + b" ".join(words) + b" "
         found = [(at, label, False, phrase.count(b" ") + 1) for label, phrase in names for at in places(line, phrase)]
-        for label, automaton in automata:
-            for at in places(line, automaton.start):
-                if length := automaton.match(words, at):
-                    found.append((at, label, True, length))
+        for label, accepting in automata.items():
+            end = 0
+            for at, less in sorted((at, -a.match(words, at)) for a in accepting for at in places(line, a.start)):
+                if less and at - less > end:
+                    end = at - less
+                    found.append((at, label, True, -less))
         keys = ("first_word", "label", "by_template", "n_words")
         return len(words), [dict(zip(keys, x)) for x in sorted(found)]
 

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from shelfcast.llm.license_templates import Automaton, _words, scan_licenses
+from shelfcast.llm.license_templates import FULL_TEXTS, TEMPLATES, Automaton, _words, scan_licenses
 from shelfcast.llm.quality import apply_quality_rules
 
 
@@ -57,3 +57,25 @@ def test_licenses_are_found_at_their_places(spark):
     assert got[1].n_words == 15
     assert found == [(1, "mit", False, 2), (3, "mit", False, 2), (5, "mit", False, 2), (7, "apache-2.0", True, 8), (10, "apache", False, 2)]
     assert (got[2].n_words, got[2].found, got[3].n_words, got[3].found) == (0, [], 3, [])
+
+
+def test_a_changed_word_anywhere_is_no_license():
+    assert {"apache-2.0", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "gpl-2.0", "gpl-3.0", "mit-notice"} == set(FULL_TEXTS)
+    for label, template in FULL_TEXTS.items():
+        words = _words(re.sub(r"\{\{\d+\}\}", " ", re.sub(r"\[\[.*?\]\]", " ", template, flags=re.S)))
+        automaton = Automaton(template)
+        assert automaton.match(words, 0) == len(words) > 100
+        for k in range(0, len(words), 1 + len(words) // 40):
+            assert not automaton.match([*words[:k], b"unlike", *words[k + 1 :]], 0), (label, k)
+        others = [x for x in FULL_TEXTS if x != label and Automaton(FULL_TEXTS[x]).match(words, 0)]
+        assert not others
+
+
+def test_gpl_notices_carry_their_version(spark):
+    notice = """This program is free software: you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation, either version {} of the License, or
+        (at your option) any later version."""
+    docs = spark.createDataFrame([(v, notice.format(v)) for v in (2, 3, 4)], "doc_id long, text string")
+    got = {r.doc_id: [x.label for x in r.found if x.by_template] for r in scan_licenses(docs, TEMPLATES).collect()}
+    assert got == {2: ["gpl-2.0"], 3: ["gpl-3.0"], 4: []}
