@@ -20,7 +20,10 @@ BROADCAST_SOURCES = 10_000
 
 
 def source_rates(docs: DataFrame, targets: Mapping[str, float] | None, flatten: float, most: float) -> DataFrame:
-    """source, bytes, rate: how often a document of each source appears on average."""
+    """source, bytes, rate (how often a document appears on average), and the source's target and expected share of bytes.
+
+    What a source cannot take, because ``most`` bounds its rate, goes to the others by their weights.
+    """
     size = docs.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("bytes"))
     size = materialize(size)
     if targets is None:
@@ -28,11 +31,25 @@ def source_rates(docs: DataFrame, targets: Mapping[str, float] | None, flatten:
     else:
         named = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair]) if targets else F.create_map()
         weight = F.coalesce(F.try_element_at(named.cast("map<string,double>"), F.coalesce("source", F.lit(""))), F.lit(0.0))
-    weighted = size.withColumn("weight", weight)
+    weighted = size.withColumn("weight", F.when(F.col("bytes") > 0, weight).otherwise(0.0))
     total = weighted.agg(F.sum("bytes").alias("b"), F.sum("weight").alias("w")).first()
-    scale = (total.b or 0) / total.w if total.w else 0.0
+    scale, n_full = (total.b or 0) / total.w if total.w else 0.0, 0
+    while scale:
+        full = (F.col("weight") > 0) & (F.col("weight") * scale >= most * F.col("bytes"))
+        row = weighted.agg(
+            F.count_if(full).alias("n"), F.sum(F.when(full, F.col("bytes"))).alias("b"), F.sum(F.when(~full, F.col("weight"))).alias("w")
+        ).first()
+        if row.n <= n_full or not row.w:
+            break
+        scale, n_full = (total.b - most * row.b) / row.w, row.n
     rate = F.when(F.col("bytes") > 0, F.col("weight") * scale / F.col("bytes")).otherwise(0.0)
-    return weighted.select("source", "bytes", F.least(rate, F.lit(float(most))).alias("rate"))
+    rated = weighted.withColumn("rate", F.least(rate, F.lit(float(most))))
+    expected = rated.agg(F.sum(F.col("rate") * F.col("bytes"))).first()[0]
+    return rated.select(
+        "source", "bytes", "rate",
+        (F.col("weight") / F.lit(total.w or 1.0)).alias("target_share"),
+        (F.col("rate") * F.col("bytes") / F.lit(expected or 1.0)).alias("expected_share"),
+    )
 
 
 def _cumulative(rate: Column, terms: int) -> Column:
@@ -56,8 +73,9 @@ def mix_sources(
 
     ``targets`` gives weights by source; sources it doesn't name are left out.
     Without it, a source of b bytes gets the weight b ** ``flatten``, which lifts
-    small sources.  The expected total size is that of the input, less what
-    ``most``, the highest mean number of appearances of a document, takes away.
+    small sources.  ``most`` is the highest mean number of appearances of a document;
+    what it takes from a source goes to the others, so the expected total size is that
+    of the input unless all sources are at ``most``.  :func:`source_rates` has the shares.
 
     Returns the input's columns with one row for each appearance and ``copy``, its
     number from 1 (a column of that name is replaced), in a global random order.

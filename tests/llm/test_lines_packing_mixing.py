@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from shelfcast.llm.mixing import mix_sources
+from shelfcast.llm.mixing import mix_sources, source_rates
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.similar_lines import remove_similar_lines
 
@@ -97,3 +97,14 @@ def test_mixing_reaches_target_shares(spark):
     assert order != sorted(order) and order == [r.doc_id for r in mixed.select("doc_id").limit(1000).collect()]
     assert mix_sources(docs.limit(0)).count() == 0
     assert mix_sources(docs.withColumn("text", F.lit(None).cast("string"))).count() == 0
+
+
+def test_what_a_small_source_cannot_take_goes_to_the_others(spark):
+    sizes = {"tiny": 100, "small": 1000, "big": 8900}
+    docs = spark.createDataFrame([(s, "x" * n) for s, n in sizes.items()], "source string, text string")
+    rates = {r.source: r for r in source_rates(docs, {"tiny": 4.0, "small": 3.0, "big": 3.0}, 0.7, 4.0).collect()}
+    # First tiny reaches the limit, then small with what tiny left.
+    assert (rates["tiny"].rate, rates["small"].rate) == (4, 4)
+    assert math.isclose(sum(r.rate * r.bytes for r in rates.values()), 10000)
+    assert math.isclose(rates["tiny"].target_share, 0.4) and math.isclose(rates["tiny"].expected_share, 0.04)
+    assert {r.rate for r in source_rates(docs, {"tiny": 1.0}, 0.7, 4.0).collect()} == {0, 4}
