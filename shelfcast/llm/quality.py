@@ -20,6 +20,8 @@ BUCKETS = 1 << 16
 TRUSTED_DOCUMENTS = 20_000
 THRESHOLD = -0.15
 SCALE = 1000  # bucket weights are whole thousandths
+#: Shorter texts fail.
+LEAST_WORDS = 50
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -143,7 +145,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float =
     # The words are bound once, and inline() keeps a later filter from computing all of this again.
     bound = F.transform(F.array(_words(F.col("text"))), lambda w: _let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: measures(w, h)))
     measured = docs.drop(*MEASURES).select("*", F.inline(bound))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality_score") >= threshold))
 
 
