@@ -8,6 +8,8 @@ line listing explodes.  Redelivered carts are identical copies of one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +57,14 @@ def checkout_carts(
     factor: float = PROMO_FACTOR,
     deduplicate: bool = True,
     keep_shade: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Priced sale lines: promo applied to the unit price, total unrounded.
 
     The till stores every line with shade 'Default'; ``keep_shade=True`` keeps
     the chosen shade instead (still 'Default' when none was chosen).  A stream
-    passes ``deduplicate=False`` after removing redelivered carts with its own
-    watermark-bounded de-duplication.
+    passes ``deduplicate=False`` after removing redelivered carts itself.  ``keep``
+    names columns of the carts that each line gets too.
     """
     lines = cart_lines(carts, deduplicate)
     qty = line_quantity(F.col("line.quantity"))
@@ -79,6 +82,7 @@ def checkout_carts(
         price.alias("price"),
         (price * qty).alias("total"),
         utc_date(F.col("checkout_ts")).alias("date"),
+        *keep,
     )
 
 

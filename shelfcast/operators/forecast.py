@@ -1,18 +1,22 @@
 """Scoring features, the random-forest demand model and reorder advice.
 
-The model bundle is an MLlib ``PipelineModel`` (feature assembler and forest)
-saved beside the label codes and the global mean it was fitted with, so a
-scoring job reloads exactly what training used.
+The forest is fitted and saved in parts of a few trees each, several at a time:
+a stopped run goes on with the parts that are missing, and no step holds more than
+some parts in the memory of Spark's driver.  A model bundle names the parts and
+holds the label codes and the global mean they were fitted with, so a scoring job
+reloads exactly what training used.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from shelfcast.functions.text import strip
 from shelfcast.operators.checkout import utc_date
 from shelfcast.operators.features import FEATURE_COLUMNS, attach_codes, price_inventory_ratio
 from shelfcast.sources import snapshots
+from shelfcast.sources.workspace import materialize
 
 # Months (September, October, November) in which a request counts as holiday season.
 SURGE_MONTHS = (9, 10, 11)
@@ -41,8 +46,18 @@ class ForestParams:
     min_instances_per_node: int = 2
     feature_subset_strategy: str = "all"
     seed: int = 42
-    max_bins: int = 32
-    max_memory_mb: int = 1024
+    # Product codes run into thousands; more bins find better places to split them.
+    max_bins: int = 64
+    trees_per_part: int = 15
+
+
+# Parts fitted at the same time, and memory for the split statistics of each.
+PARALLEL_FITS = 4
+FIT_MEMORY_MB = 64
+# Rows that one task reads while fitting; fewer tasks send fewer partial statistics.
+ROWS_PER_FIT_TASK = 1_000_000
+# Tree nodes held at once while scoring, about 120 bytes each.
+NODES_PER_PASS = 1_500_000
 
 
 # --- recent demand ---------------------------------------------------------
@@ -178,39 +193,115 @@ def reorder_advice(scored: DataFrame, prediction: Column, with_event: bool = Tru
     return out
 
 
-# --- model -----------------------------------------------------------------
+def replenishment_order(advice: DataFrame, stock: DataFrame, history: DataFrame) -> DataFrame:
+    """Units to order and their cost per product of ``advice``, net of the stock all stores share.
 
-def _assembler_inputs(df: DataFrame) -> DataFrame:
-    """Feature columns as DOUBLE; rows that cannot be scored get zeros (their output is discarded)."""
-    return df.select("*", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f_{c}") for c in FEATURE_COLUMNS])
-
-
-def demand_pipeline(params: ForestParams) -> Pipeline:
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURE_COLUMNS], outputCol="features")
-    forest = RandomForestRegressor(
-        featuresCol="features",
-        labelCol="units_sold",
-        predictionCol="prediction",
-        numTrees=params.num_trees,
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_instances_per_node,
-        featureSubsetStrategy=params.feature_subset_strategy,
-        seed=params.seed,
-        maxBins=params.max_bins,
-        maxMemoryInMB=params.max_memory_mb,
-        cacheNodeIds=True,
+    The price is that of the product's first history row, 0.0 if it has none; products
+    without any scored series have no demand, order or cost.
+    """
+    demand = advice.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_if("scored").alias("series_scored"),
+        F.sum("predicted_demand").alias("predicted_demand"),
+    )
+    prices = history.groupBy("product_id").agg(F.min_by("price", "seq").alias("price"))
+    zero = F.lit(0).cast("long")
+    order = F.when(F.col("predicted_demand").isNotNull(), F.greatest(zero, F.col("predicted_demand") - F.col("stock")))
+    return (
+        demand.join(stock, "product_id", "left")
+        .join(prices, "product_id", "left")
+        .fillna({"stock": 0, "price": 0.0})
+        .withColumn("order_units", order)
+        .select(
+            "product_id", "series", "series_scored", "predicted_demand", "stock", "order_units", "price",
+            (F.col("order_units") * F.col("price")).alias("cost"),
+        )
     )
-    return Pipeline(stages=[assembler, forest])
 
 
-def fit_demand_model(train: DataFrame, params: ForestParams) -> PipelineModel:
-    return demand_pipeline(params).fit(_assembler_inputs(train))
+# --- model -----------------------------------------------------------------
+
+def _assembled(df: DataFrame) -> DataFrame:
+    """``df`` with its features as one vector; rows that cannot be scored get zeros (their output is discarded)."""
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f_{c}") for c in FEATURE_COLUMNS]
+    names = [f"_f_{c}" for c in FEATURE_COLUMNS]
+    return VectorAssembler(inputCols=names, outputCol="features").transform(df.select("*", *values)).drop(*names)
 
 
-def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Adds ``prediction``; input columns are kept, helper columns dropped."""
-    out = model.transform(_assembler_inputs(features))
-    return out.drop("features", *[f"_f_{c}" for c in FEATURE_COLUMNS])
+@dataclass(frozen=True)
+class DemandForest:
+    """The saved parts of a forest; its prediction is the mean over the trees of all parts."""
+
+    parts: tuple[str, ...]
+
+
+def part_sizes(params: ForestParams) -> list[int]:
+    """Numbers of trees of the forest's parts."""
+    full, rest = divmod(params.num_trees, params.trees_per_part)
+    return [params.trees_per_part] * full + [rest] * (rest > 0)
+
+
+def fit_demand_model(train: DataFrame, params: ForestParams, root: str) -> DemandForest:
+    """Fit the parts of a forest that ``root`` does not hold yet, and save each as soon as it is done."""
+    spark = train.sparkSession
+    sizes = part_sizes(params)
+    done = snapshots.complete_versions(spark, root)
+    missing = [i for i in range(len(sizes)) if i not in done]
+    if missing:
+        rows = materialize(_assembled(train).select("features", "units_sold"))
+        rows = rows.coalesce(-(-rows.count() // ROWS_PER_FIT_TASK) or 1)
+
+        def fit(part: int) -> None:
+            forest = RandomForestRegressor(
+                labelCol="units_sold",
+                numTrees=sizes[part],
+                maxDepth=params.max_depth,
+                minInstancesPerNode=params.min_instances_per_node,
+                featureSubsetStrategy=params.feature_subset_strategy,
+                seed=params.seed + part,
+                maxBins=params.max_bins,
+                maxMemoryInMB=FIT_MEMORY_MB,
+                cacheNodeIds=True,
+            )
+            path = f"{root.rstrip('/')}/v={part:09d}-{uuid.uuid4().hex[:12]}"
+            forest.fit(rows).write().save(path)
+            snapshots.mark_complete(spark, path)
+
+        with ThreadPool(PARALLEL_FITS) as pool:
+            pool.map(inheritable_thread_target(spark)(fit), missing, chunksize=1)
+        done = snapshots.complete_versions(spark, root)
+    return DemandForest(tuple(done[i] for i in range(len(sizes))))
+
+
+def _passes(forest: DemandForest) -> Iterator[list[RandomForestRegressionModel]]:
+    """The loaded parts, in groups of at most ``NODES_PER_PASS`` nodes (a larger part comes alone)."""
+    group: list[RandomForestRegressionModel] = []
+    for path in forest.parts:
+        part = RandomForestRegressionModel.load(path)
+        if group and sum(m.totalNumNodes for m in group) + part.totalNumNodes > NODES_PER_PASS:
+            yield group
+            group = []
+        group.append(part)
+    yield group
+
+
+def predict(forest: DemandForest, features: DataFrame) -> DataFrame:
+    """``features`` with ``prediction``.
+
+    The sums over a group of parts are written before the next group is loaded, so
+    large forests are scored with the memory of a few parts.
+    """
+    scored, trees, summed = _assembled(features).withColumn("prediction", F.lit(0.0)), 0, False
+    for group in _passes(forest):
+        if summed:
+            scored = materialize(scored)
+        names = [f"_part_{i}" for i in range(len(group))]
+        for name, part in zip(names, group):
+            scored = part.setPredictionCol(name).transform(scored)
+        total = sum((F.col(name) * part.getNumTrees for name, part in zip(names, group)), F.col("prediction"))
+        scored, summed = scored.withColumn("prediction", total).drop(*names), True
+        trees += sum(part.getNumTrees for part in group)
+    return scored.withColumn("prediction", F.col("prediction") / trees).drop("features")
 
 
 def r2(scored: DataFrame, label: str = "units_sold", prediction: str = "prediction") -> DataFrame:
@@ -233,21 +324,20 @@ def r2(scored: DataFrame, label: str = "units_sold", prediction: str = "predicti
 class DemandModel:
     """A loaded model bundle."""
 
-    model: PipelineModel
+    model: DemandForest
     codes: DataFrame
     mean: float
     path: str
 
 
-def save_bundle(model: PipelineModel, codes: DataFrame, mean: float | None, params: ForestParams, root: str) -> str:
-    """Write model, codes and mean into a new attempt folder, then mark the folder complete."""
+def save_bundle(model: DemandForest, codes: DataFrame, mean: float | None, params: ForestParams, root: str) -> str:
+    """Write the names of the forest's parts, codes and mean into a new attempt folder, then mark it complete."""
     spark = codes.sparkSession
     version = (snapshots.latest_version(spark, root) or 0) + 1
     path = f"{root.rstrip('/')}/v={version:09d}-{uuid.uuid4().hex[:12]}"
-    model.write().save(f"{path}/model")
     codes.write.mode("errorifexists").parquet(f"{path}/label_codes")
     settings = asdict(params)
-    meta = spark.createDataFrame([(mean, *settings.values())], ["global_mean", *settings.keys()])
+    meta = spark.createDataFrame([(mean, list(model.parts), *settings.values())], ["global_mean", "parts", *settings.keys()])
     meta.coalesce(1).write.mode("errorifexists").parquet(f"{path}/meta")
     snapshots.mark_complete(spark, path)
     return path
@@ -259,13 +349,12 @@ def load_bundle(spark: SparkSession, root: str) -> DemandModel:
     if version is None:
         raise FileNotFoundError(f"no saved demand model under {root}")
     path = snapshots.complete_versions(spark, root)[version]
-    model = PipelineModel.load(f"{path}/model")
+    meta = spark.read.parquet(f"{path}/meta").first()
     codes = spark.read.parquet(f"{path}/label_codes")
-    mean = spark.read.parquet(f"{path}/meta").first()["global_mean"]
-    return DemandModel(model=model, codes=codes, mean=mean, path=path)
+    return DemandModel(model=DemandForest(tuple(meta["parts"])), codes=codes, mean=meta["global_mean"], path=path)
 
 
 def bundle_params(spark: SparkSession, path: str) -> ForestParams:
     row = spark.read.parquet(f"{path}/meta").first().asDict()
-    row.pop("global_mean")
+    del row["global_mean"], row["parts"]
     return ForestParams(**row)

@@ -6,7 +6,7 @@ The stock table has no store column: one row per catalogue line, keyed by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.ordering import global_position
@@ -175,6 +175,30 @@ def apply_receipt_totals(stock: DataFrame, totals: DataFrame) -> DataFrame:
     return matched.unionByName(inserted)
 
 
+def stock_reconciliation(stock: DataFrame, receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    """What should be left per product: the sheet's stock plus valid receipts less units sold.
+
+    ``stock`` is the cleaned sheet before all receipts and carts, ``lines`` the priced cart
+    lines (checkout_carts).  All three join one signed ledger, which is summed once.
+    """
+    zero = F.lit(0).cast("long")
+
+    def entries(rows: DataFrame, part: str, amount: Column) -> DataFrame:
+        amounts = [(F.coalesce(amount, zero) if p == part else zero).alias(p) for p in ("sheet_stock", "received", "sold")]
+        return rows.select("brand", "product_name", *amounts)
+
+    sold = lines.select(strip("brand").alias("brand"), strip("product_name").alias("product_name"), "quantity")
+    ledger = (
+        entries(stock, "sheet_stock", F.col("stock"))
+        .unionByName(entries(receipt_totals(receipts), "received", F.col("qty")))
+        .unionByName(entries(sold, "sold", F.col("quantity")))
+        .where("brand is not null and product_name is not null")
+    )
+    sums = [F.sum(c).cast("long").alias(c) for c in ("sheet_stock", "received", "sold")]
+    expected = (F.col("sheet_stock") + F.col("received") - F.col("sold")).alias("expected_stock")
+    return ledger.groupBy("brand", "product_name").agg(*sums).select("*", expected)
+
+
 def restock(stock: DataFrame, receipts: DataFrame) -> DataFrame:
     """The stock table after applying every valid receipt once."""
     return apply_receipt_totals(stock, receipt_totals(receipts))

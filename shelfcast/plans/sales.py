@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import baskets
 from shelfcast.operators import features as feat
 from shelfcast.operators import sales as ops
 from shelfcast.plans.sql import clean_sales, clean_stock
@@ -96,6 +97,11 @@ def daily_subcategory_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 _L = f"WITH l AS ({clean_sales()})"
 _U = "CAST(coalesce(sum(coalesce(quantity, 0)), 0) AS BIGINT)"
 
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that customers buy in one basket."""
+    return baskets.bought_together(tables.sales(spark, tables_dir))
+
+
 UNITS_TODAY_SQL = f"""{_L}
 SELECT DATE '2026-06-30' AS as_of, {_U} AS units FROM l WHERE date = DATE '2026-06-30'"""
 
@@ -148,3 +154,16 @@ b AS (SELECT brand AS k, {_U} AS v FROM l WHERE brand IS NOT NULL GROUP BY brand
 SELECT (SELECT map_from_entries(list({{'k': k, 'v': v}})) FROM d) AS trend,
        (SELECT map_from_entries(list({{'k': k, 'v': v}})) FROM b) AS brands,
        (SELECT count(*) FILTER (WHERE stock < 10) FROM s) AS low_stock_items"""
+
+BOUGHT_TOGETHER_SQL = f"""WITH l AS ({clean_sales()}),
+h AS (SELECT DISTINCT tx_id, username, branch, brand, product_name FROM l
+      WHERE tx_id IS NOT NULL AND brand IS NOT NULL AND product_name IS NOT NULL),
+p AS (SELECT brand, product_name, count(*) AS n FROM h GROUP BY ALL),
+t AS (SELECT count(*) AS n FROM (SELECT DISTINCT tx_id, username, branch FROM h)),
+ab AS (SELECT a.brand AS brand_a, a.product_name AS product_a, b.brand AS brand_b, b.product_name AS product_b, count(*) AS baskets
+       FROM h a JOIN h b ON a.tx_id = b.tx_id AND a.username IS NOT DISTINCT FROM b.username
+         AND a.branch IS NOT DISTINCT FROM b.branch AND (a.brand, a.product_name) < (b.brand, b.product_name)
+       GROUP BY ALL)
+SELECT ab.*, pa.n AS baskets_a, pb.n AS baskets_b, baskets * t.n / (pa.n * pb.n) AS lift
+FROM ab CROSS JOIN t JOIN p pa ON pa.brand = brand_a AND pa.product_name = product_a
+JOIN p pb ON pb.brand = brand_b AND pb.product_name = product_b"""

@@ -19,9 +19,6 @@ from shelfcast.plans.sql import clean_history, clean_sales, clean_stock
 from shelfcast.sources import snapshots, tables
 from shelfcast.sources.workspace import materialize, workspace, written_output
 
-# A forest small enough to train in minutes on one machine; the job's default
-# (ForestParams()) is the full production forest.
-QUICK_FOREST = fc.ForestParams(num_trees=40, max_depth=12)
 # Bumped whenever the feature logic changes, so saved tables of older code are not reused.
 FEATURE_LAYOUT = "features-v2"
 
@@ -155,6 +152,7 @@ def build_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- model training ----------------------------------------------------------
 
 SPLITS = ("series", "date")
+DATE_SPLIT_MODEL = "demand_forest_date_split"
 
 
 def _model_root(spark: SparkSession, tables_dir: str, name: str, params: fc.ForestParams) -> str:
@@ -187,13 +185,14 @@ def train_and_save(
     split: str = "series",
     name: str = "demand_forest",
 ) -> str:
-    """Fit the forest on the usable training part and save it with codes and mean."""
+    """Fit the forest on the usable training part and save it with codes and mean; a stopped run goes on where it was."""
     features = write_feature_table(spark, tables_dir, split)
     train = features.where(F.col("is_train") & F.col("usable"))
-    model = fc.fit_demand_model(train, params)
+    root = _model_root(spark, tables_dir, name, params)
+    model = fc.fit_demand_model(train, params, f"{root}/parts")
     inputs = TrainingInputs.load(spark, tables_dir)
     mean = spark.range(1).select(inputs.mean()).first()[0]
-    return fc.save_bundle(model, inputs.codes(), mean, params, _model_root(spark, tables_dir, name, params))
+    return fc.save_bundle(model, inputs.codes(), mean, params, root)
 
 
 def ensure_model(
@@ -210,7 +209,9 @@ def ensure_model(
     return fc.load_bundle(spark, root)
 
 
-def load_model(spark: SparkSession, tables_dir: str, params: fc.ForestParams = QUICK_FOREST, name: str = "demand_forest") -> fc.DemandModel:
+def load_model(
+    spark: SparkSession, tables_dir: str, params: fc.ForestParams = fc.ForestParams(), name: str = "demand_forest"
+) -> fc.DemandModel:
     """Load a saved model; a missing model is an error."""
     return fc.load_bundle(spark, _model_root(spark, tables_dir, name, params))
 
@@ -230,14 +231,15 @@ def training_report(spark: SparkSession, tables_dir: str, bundle: fc.DemandModel
 
 
 def train_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train (or reuse) the demand forest on the series split and report validation r2."""
-    bundle = ensure_model(spark, tables_dir, QUICK_FOREST, "series", "demand_forest")
+    """Train (or reuse) the demand forest on the series split and report validation r2; with the
+    default 300 trees of depth 18."""
+    bundle = ensure_model(spark, tables_dir)
     return training_report(spark, tables_dir, bundle, "series")
 
 
 def train_demand_model_date_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train (or reuse) the demand forest holding out the latest dates, and report r2."""
-    bundle = ensure_model(spark, tables_dir, QUICK_FOREST, "date", "demand_forest_date_split")
+    bundle = ensure_model(spark, tables_dir, split="date", name=DATE_SPLIT_MODEL)
     return training_report(spark, tables_dir, bundle, "date")
 
 
@@ -249,6 +251,23 @@ def holdout_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.r2(fc.predict(bundle.model, valid))
 
 
+def backtest_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors per month of the date-split model and of the recent mean, on dates the model never saw.
+
+    A missing model is an error.
+    """
+    bundle = load_model(spark, tables_dir, name=DATE_SPLIT_MODEL)
+    features = write_feature_table(spark, tables_dir, "date")
+    scored = fc.predict(bundle.model, features.where(~F.col("is_train") & F.col("usable")))
+    error = lambda guess: F.sqrt(F.avg((F.col("units_sold") - F.col(guess)) ** 2))
+    return scored.groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("units_sold").alias("units"),
+        error("prediction").alias("rmse_model"),
+        error("lag_7").alias("rmse_naive"),
+    )
+
+
 TRAINING_ROWS_SQL = f"""WITH h AS ({clean_history()}), s AS ({clean_stock()}), l AS ({clean_sales()}),
 sd AS (SELECT h.store_id, h.region, h.location_detail FROM h
        JOIN (SELECT store_id, min(seq) AS m FROM h WHERE store_id IS NOT NULL GROUP BY store_id) f

@@ -10,6 +10,8 @@ Settings that matter at scale:
   divided by 128-256 MB.  Adaptive execution coalesces downwards, so err high.
 - ``spark.sql.files.maxPartitionBytes`` of 256 MB keeps scan tasks few but
   small enough to fit executor memory.
+- Stream state in RocksDB: the ids of all carts and receipts ever seen stay on the
+  executors' disks, and a batch touches only its own.
 - ``spark.checkpoint.dir`` must point at storage every executor shares; jobs
   write their tables, models and stream checkpoints beneath it.
 """
@@ -26,6 +28,7 @@ DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

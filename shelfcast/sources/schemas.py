@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -146,3 +147,15 @@ RAW_TABLES: dict[str, StructType] = {
     "catalog_entries": CATALOG_ENTRIES,
     "forecast_requests": FORECAST_REQUESTS,
 }
+
+# Advice on forecast requests.
+FORECAST_ADVICE = _schema(
+    ("request_id", LongType()),
+    ("scored", BooleanType()),
+    ("holiday_surge_applied", BooleanType()),
+    ("predicted_demand", LongType()),
+    ("deficit", LongType()),
+    ("recommendation", StringType()),
+    ("adjusted_demand", LongType()),
+    ("strategy", StringType()),
+)

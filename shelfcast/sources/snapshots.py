@@ -62,7 +62,10 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def version_path(spark: SparkSession, root: str, version: int) -> str | None:
-    return complete_versions(spark, root).get(version)
+    """The folder of one complete snapshot; looks at that version's folders only."""
+    fs, pattern, _ = _fs(spark, f"{root.rstrip('/')}/v={version:09d}-*")
+    names = sorted(s.getPath().getName() for s in fs.globStatus(pattern) or [])
+    return next((f"{root}/{n}" for n in names if is_complete(spark, f"{root}/{n}")), None)
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:

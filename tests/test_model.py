@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import forecast as fc
 from shelfcast.operators.features import FEATURE_COLUMNS
 
-SMALL = fc.ForestParams(num_trees=12, max_depth=6)
+SMALL = fc.ForestParams(num_trees=12, max_depth=6, trees_per_part=5)
 
 
 def _planted(spark):
@@ -28,7 +28,7 @@ def _planted(spark):
 def test_forest_beats_the_mean_and_reloads(spark, scratch):
     data = _planted(spark)
     train, valid = data.where("day < 96"), data.where("day >= 96")
-    model = fc.fit_demand_model(train, SMALL)
+    model = fc.fit_demand_model(train, SMALL, f"{scratch}/parts")
     scored = fc.predict(model, valid)
     r2 = fc.r2(scored).first()["r2"]
     assert r2 > 0.8
@@ -42,6 +42,29 @@ def test_forest_beats_the_mean_and_reloads(spark, scratch):
     assert set(FEATURE_COLUMNS) <= set(data.columns)
 
 
+def test_a_stopped_fit_goes_on_with_the_missing_parts(spark, scratch):
+    data = _planted(spark)
+    # The first part is the same in a forest of any size.
+    first = fc.fit_demand_model(data, fc.ForestParams(num_trees=5, max_depth=6, trees_per_part=5), scratch).parts
+    whole = fc.fit_demand_model(data, SMALL, scratch).parts
+    assert len(whole) == 3 and whole[:1] == first
+    assert fc.fit_demand_model(data, SMALL, scratch).parts == whole
+
+
+def test_passes_give_the_mean_over_all_trees(spark, scratch, monkeypatch):
+    data = _planted(spark)
+    forest = fc.fit_demand_model(data, SMALL, scratch)
+    at_once = {tuple(r)[:-1]: r.prediction for r in fc.predict(forest, data).collect()}
+    monkeypatch.setattr(fc, "NODES_PER_PASS", 1)
+    one_by_one = fc.predict(forest, data)
+    assert one_by_one.columns == [*data.columns, "prediction"]
+    assert all(abs(at_once[tuple(r)[:-1]] - r.prediction) < 1e-9 for r in one_by_one.collect())
+    parts = [fc.predict(fc.DemandForest((p,)), data.limit(1)).first().prediction for p in forest.parts]
+    want = (5 * parts[0] + 5 * parts[1] + 2 * parts[2]) / 12
+    row = fc.predict(forest, data.limit(1)).first()
+    assert abs(row.prediction - want) < 1e-9
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         fc.load_bundle(spark, f"{scratch}/no-model-here")
