@@ -48,16 +48,18 @@ class ForestParams:
     seed: int = 42
     # Product codes run into thousands; more bins find better places to split them.
     max_bins: int = 64
-    trees_per_part: int = 15
+    trees_per_part: int = 10
 
 
-# Parts fitted at the same time, and memory for the split statistics of each.
-PARALLEL_FITS = 4
+# Parts fitted at the same time: one for each 400 MB of the driver's memory, within limits.
+MOST_FITS = 8
+FIT_HEAP_MB = 400
+# Memory for the split statistics of a part.
 FIT_MEMORY_MB = 64
 # Rows that one task reads while fitting; fewer tasks send fewer partial statistics.
 ROWS_PER_FIT_TASK = 1_000_000
 # Tree nodes held at once while scoring, about 120 bytes each.
-NODES_PER_PASS = 1_500_000
+NODES_PER_PASS = 1_000_000
 
 
 # --- recent demand ---------------------------------------------------------
@@ -267,7 +269,8 @@ def fit_demand_model(train: DataFrame, params: ForestParams, root: str) -> Deman
             forest.fit(rows).write().save(path)
             snapshots.mark_complete(spark, path)
 
-        with ThreadPool(PARALLEL_FITS) as pool:
+        heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+        with ThreadPool(max(1, min(MOST_FITS, heap // FIT_HEAP_MB))) as pool:
             pool.map(inheritable_thread_target(spark)(fit), missing, chunksize=1)
         done = snapshots.complete_versions(spark, root)
     return DemandForest(tuple(done[i] for i in range(len(sizes))))
