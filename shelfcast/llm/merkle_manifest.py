@@ -26,6 +26,8 @@ from shelfcast.sources.workspace import materialize
 
 FANOUT = 8
 LEVELS = 4
+#: Trees whose sizes are sent to all tasks, about 100 bytes each; more are joined by a shuffle.
+SENT_TREES = 100_000
 
 #: What a leaf consists of, in this order.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -126,7 +128,10 @@ def _with_paths(nodes: DataFrame, above: DataFrame, height: int) -> DataFrame:
 def _numbered(rows: DataFrame, order: list[Column]) -> DataFrame:
     """``rows`` with their ``place`` in their tree, from 0, and the tree's ``size``."""
     placed = global_position(rows, [F.col("tree").asc(), *order], "_at")
-    trees = placed.groupBy("tree").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("size"))
+    trees = materialize(placed.groupBy("tree").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("size")))
+    if trees.count() <= SENT_TREES:
+        # A shuffle by tree would gather the rows of a large one in one task.
+        trees = F.broadcast(trees)
     return placed.join(trees, "tree").withColumn("place", F.col("_at") - F.col("_first")).drop("_at", "_first")
 
 
