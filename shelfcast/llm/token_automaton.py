@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -31,8 +32,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import WHITESPACE
 
-# Bounds of what a Python worker keeps: about 200 MB.
-CACHED_CHUNKS = 800_000
+# Bounds of what a Python worker keeps: about 60 MB.
+CACHED_CHUNKS = 250_000
+# Rows whose tokens and texts a worker holds before it passes them on.
+ROWS_AT_ONCE = 500
 CACHED_LENGTH = 40
 CHUNK = re.compile(f"[^{WHITESPACE}]+")
 
@@ -195,13 +198,14 @@ class _Encoder(dict):
     def __missing__(self, chunk: str) -> bytes:
         # One character at a time: a final sigma is lower-cased like any other.
         text = chunk.lower() if chunk.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
+        # Visible ASCII characters are their own symbols, and letters alone are one word.
+        plain = text.isascii() and text.isprintable()
         ids: list[int] = []
-        for word in self.words.findall(text):
-            ids += self.automaton.path("".join([self.symbols[b] for b in word.encode()]))
-        packed = np.array(ids, "<u4").tobytes()
-        if len(chunk) <= CACHED_LENGTH:
-            if len(self) >= CACHED_CHUNKS:
-                self.clear()
+        for word in [text] if plain and text.isalpha() else self.words.findall(text):
+            ids += self.automaton.path(word if plain else "".join([self.symbols[b] for b in word.encode()]))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        # What is frequent comes early, so a full store is left as it is.
+        if len(chunk) <= CACHED_LENGTH and len(self) < CACHED_CHUNKS:
             self[chunk] = packed
         return packed
 
@@ -217,9 +221,19 @@ def _encoder(shared: Broadcast) -> _Encoder:
     return _Encoder(shared.value)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+def _decode(ids: bytes, labels: list[str]) -> str:
+    return " ".join([labels[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
+def _labels(tokenizer: Tokenizer) -> list[str]:
+    return [tokenizer.labels.get(i, "") for i in range(max(tokenizer.labels) + 1)]
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """doc_id and ``token_ids`` of every row: its whole text as little-endian unsigned 32-bit integers.
 
+    ``decoded`` adds the text that :func:`decode_tokens` gives, in the same pass.
+
     Null and empty texts have no tokens; rows that repeat an id or a text each
     give their own row, and other columns play no part.  The names of special
     tokens in a text become these tokens.  The tokenizer file is read where this
@@ -229,11 +243,16 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        for batch in batches:
+        labels = _labels(shared.value)
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+            columns = {"doc_id": batch.column(0), "token_ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["decoded"] = pa.array([_decode(i, labels) for i in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", text).mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids binary")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, token_ids binary" + ", decoded string" * decoded
+    return docs.select("doc_id", text).mapInArrow(run, schema)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -241,13 +260,11 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Labels keep their word ends, and special tokens appear by name.  Null token_ids give an empty text.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    shared = encoded.sparkSession.sparkContext.broadcast([tokenizer.labels.get(i, "") for i in range(max(tokenizer.labels) + 1)])
+    shared = encoded.sparkSession.sparkContext.broadcast(_labels(load_tokenizer(tokenizer_path)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label = shared.value.__getitem__
         for batch in batches:
-            texts = [" ".join(map(label, np.frombuffer(t.as_py() or b"", "<u4").tolist())) for t in batch.column("token_ids")]
+            texts = [_decode(t.as_py() or b"", shared.value) for t in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
 
     columns = encoded.select("doc_id", "token_ids")
@@ -260,7 +277,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str
     The vocabulary defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    decoded = decode_tokens(encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), path), path)
+    decoded = encode_texts(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, decoded=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

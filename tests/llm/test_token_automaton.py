@@ -61,6 +61,8 @@ def test_matches_the_tokenizers_library(spark):
     rows = [(i, t, "x", "y") for i, t in enumerate(texts)] + [(None, "again", "x", "y"), (3, "again", "x", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string, decoded string")
     got = decode_tokens(encode_texts(docs, PATH), PATH).collect()
+    key = lambda r: (str(r[0]), r[1])
+    assert sorted(encode_texts(docs, PATH, decoded=True).collect(), key=key) == sorted(got, key=key)
     library = Tokenizer.from_file(PATH)
     library.no_truncation()
     library.no_padding()
@@ -68,7 +70,6 @@ def test_matches_the_tokenizers_library(spark):
     for i, text, *_ in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
         want.append((i, np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)))
-    key = lambda r: (str(r[0]), r[1])
     assert sorted([(r.doc_id, bytes(r.token_ids), r.decoded) for r in got], key=key) == sorted(want, key=key)
 
 
