@@ -20,7 +20,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import demand_units, round_half_up
+from shelfcast.functions.numbers import demand_units, round_half_up, safe_ratio
 from shelfcast.functions.text import strip
 from shelfcast.operators.checkout import utc_date
 from shelfcast.operators.features import FEATURE_COLUMNS, attach_codes, price_inventory_ratio
@@ -195,6 +195,42 @@ def reorder_advice(scored: DataFrame, prediction: Column, with_event: bool = Tru
     return out
 
 
+def holiday_uplift(history: DataFrame) -> DataFrame:
+    """How much more each category sells on holiday promotions than its series sell on normal days.
+
+    A series is a store and product; its normal level is its mean over all rows without
+    a promotion.  Rows are summed per series and category first, so the levels are found
+    among those few sums, however many rows a series has.
+    """
+    promoted = F.col("holiday_promotion") == 1
+    units = F.col("units_sold")
+    sums = (
+        history.where("store_id is not null and product_id is not null and units_sold is not null")
+        .where(F.col("holiday_promotion").isin(0, 1))
+        .groupBy("store_id", "product_id", "category")
+        .agg(
+            F.count_if(promoted).alias("promo_rows"),
+            F.sum(F.when(promoted, units)).alias("units"),
+            F.count_if(~promoted).alias("_normal_rows"),
+            F.sum(F.when(~promoted, units)).alias("_normal_units"),
+        )
+    )
+    series = Window.partitionBy("store_id", "product_id")
+    level = safe_ratio(F.sum("_normal_units").over(series), F.sum("_normal_rows").over(series))
+    return (
+        sums.withColumn("_level", level)
+        .where("promo_rows > 0 and _level is not null")
+        .groupBy("category")
+        .agg(
+            F.sum("promo_rows").alias("promo_rows"),
+            F.count(F.lit(1)).alias("series"),
+            F.sum("units").alias("units"),
+            F.sum(F.col("promo_rows") * F.col("_level")).alias("expected_units"),
+        )
+        .withColumn("uplift", safe_ratio(F.col("units"), F.col("expected_units")))
+    )
+
+
 def replenishment_order(advice: DataFrame, stock: DataFrame, history: DataFrame) -> DataFrame:
     """Units to order and their cost per product of ``advice``, net of the stock all stores share.
 

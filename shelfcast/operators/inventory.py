@@ -6,9 +6,12 @@ The stock table has no store column: one row per catalogue line, keyed by
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import safe_ratio
 from shelfcast.functions.ordering import global_position
 from shelfcast.functions.text import WHITESPACE, digits_to_long, is_decimal_digits, lower_contains, strip
 
@@ -199,6 +202,31 @@ def stock_reconciliation(stock: DataFrame, receipts: DataFrame, lines: DataFrame
     return ledger.groupBy("brand", "product_name").agg(*sums).select("*", expected)
 
 
+def stock_runout(stock: DataFrame, sales: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
+    """Days that each product's stock lasts at its selling rate over the ``days`` days up to ``as_of``.
+
+    0.0 without stock; NULL if nothing sold, as the stock then never runs out.  Both
+    sides are summed per product before the join, so each sale line counts once.
+    """
+    end = F.lit(as_of).cast("date")
+    zero = F.lit(0).cast("long")
+    held = (
+        stock.where("brand is not null and product_name is not null")
+        .groupBy("brand", "product_name")
+        .agg(F.sum(F.coalesce("stock", zero)).alias("stock"))
+    )
+    sold = (
+        sales.where(F.col("date").between(F.date_sub(end, days - 1), end))
+        .groupBy("brand", "product_name")
+        .agg(F.sum(F.coalesce("quantity", zero)).alias("_sold"))
+    )
+    units = F.coalesce("_sold", zero)
+    lasts = F.when(F.col("stock") <= 0, F.lit(0.0)).when(units > 0, safe_ratio(F.col("stock") * F.lit(float(days)), units))
+    return held.join(sold, ["brand", "product_name"], "left").select(
+        "brand", "product_name", "stock", units.alias(f"units_{days}d"), lasts.alias("days_left")
+    )
+
+
 def restock(stock: DataFrame, receipts: DataFrame) -> DataFrame:
     """The stock table after applying every valid receipt once."""
     return apply_receipt_totals(stock, receipt_totals(receipts))

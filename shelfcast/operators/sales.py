@@ -9,9 +9,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.sources.workspace import materialize
+
+# Days of sales that a brand's outlook is fitted on.
+OUTLOOK_HISTORY_DAYS = 84
+# Weeks of the brand's overall mean that are mixed into the mean of each weekday.
+OUTLOOK_PRIOR_WEEKS = 12
+# Quantiles of the fitted days' errors that bound a forecast.
+OUTLOOK_BOUNDS = (0.05, 0.95)
+
+
 def _units_sum():
     """Sum of quantity with a missing quantity as 0; 0 over no lines."""
     units = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
@@ -115,3 +125,51 @@ def dashboard_metrics_json(sales: DataFrame, stock: DataFrame, threshold: int =
     """The dashboard record as one JSON text column, as a metrics endpoint serves it."""
     record = dashboard_metrics(sales, stock, threshold)
     return record.select(F.to_json(F.struct("trend", "brands", "low_stock_items")).alias("metrics"))
+
+
+def brand_outlook(sales: DataFrame, days: int = 30) -> DataFrame:
+    """Each brand's daily units over the last ``days`` days of sales and the next ``days``, with forecasts.
+
+    The same method runs twice: from the day before the last ``days`` days, so that its forecasts
+    can be held against what was sold, and from the last day.  A forecast is the brand's mean on that
+    weekday over the latest 12 weeks, drawn towards its mean of all days; ``low`` and ``high`` add the errors
+    that 90 % of those weeks' days stay within, widened to whole units.  Days without sales count as 0.
+    """
+    daily = materialize(daily_brand_units(sales))
+    first, last = (F.lit(day).cast("date") for day in daily.agg(F.min("date"), F.max("date")).first())
+    brands = daily.select("brand").distinct()
+    runs = brands.select("brand", F.explode(F.array(F.date_sub(last, days), last)).alias("cutoff"))
+
+    def with_days(start, end) -> DataFrame:
+        """The runs' days from ``start`` to ``end``, with the units sold."""
+        dates = runs.select("*", F.explode(F.sequence(start, end)).alias("date"))
+        return dates.join(daily, ["brand", "date"], "left").fillna(0, ["units"]).withColumn("weekday", F.weekday("date"))
+
+    cutoff = F.col("cutoff")
+    run, weekday = Window.partitionBy("brand", "cutoff"), Window.partitionBy("brand", "cutoff", "weekday")
+    prior = F.avg("units").over(run) * OUTLOOK_PRIOR_WEEKS
+    mean = (F.sum("units").over(weekday) + prior) / (F.count("units").over(weekday) + OUTLOOK_PRIOR_WEEKS)
+    past = with_days(F.date_sub(cutoff, OUTLOOK_HISTORY_DAYS - 1), cutoff).where(F.col("date") >= first)
+    errors = past.withColumn("mean", mean).withColumn("error", F.col("units") - F.col("mean"))
+    bounds = [F.percentile("error", q).over(run).alias(name) for q, name in zip(OUTLOOK_BOUNDS, ("under", "over"))]
+    fitted = (
+        errors.select("*", *bounds)
+        .groupBy("brand", "cutoff", "weekday")
+        .agg(F.max_by("units", "date").alias("naive"), *[F.first(c).alias(c) for c in ("mean", "under", "over")])
+    )
+    forecast = F.greatest(F.lit(0.0), "mean")
+    low = F.greatest(F.lit(0.0), F.least(forecast, F.floor(F.col("mean") + F.col("under"))))
+    return (
+        with_days(F.date_add(cutoff, 1), F.date_add(cutoff, days))
+        .join(fitted, ["brand", "cutoff", "weekday"], "left")
+        .fillna(0, ["naive", "mean", "under", "over"])
+        .select(
+            "brand",
+            "date",
+            F.when(F.col("date") <= last, F.col("units")).alias("actual"),
+            "naive",
+            forecast.alias("forecast"),
+            low.alias("low"),
+            F.greatest(forecast, F.ceil(F.col("mean") + F.col("over"))).alias("high"),
+        )
+    )

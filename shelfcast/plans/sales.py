@@ -102,6 +102,11 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.bought_together(tables.sales(spark, tables_dir))
 
 
+def forecast_next_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each brand's expected units for the next 30 days, and how the same forecast did on the last 30."""
+    return ops.brand_outlook(tables.sales(spark, tables_dir))
+
+
 UNITS_TODAY_SQL = f"""{_L}
 SELECT DATE '2026-06-30' AS as_of, {_U} AS units FROM l WHERE date = DATE '2026-06-30'"""
 

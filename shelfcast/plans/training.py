@@ -6,8 +6,10 @@ back, which cuts its lineage before the forest makes its many passes over it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from shelfcast.operators import catalog as cat
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.plans.sql import clean_history, clean_sales, clean_stock
-from shelfcast.sources import snapshots, tables
+from shelfcast.sources import schemas, snapshots, tables
+from shelfcast.sources.csv import HISTORY_HEADERS, read_csv_table, write_csv_table
 from shelfcast.sources.workspace import materialize, workspace, written_output
 
 # Bumped whenever the feature logic changes, so saved tables of older code are not reused.
@@ -90,6 +93,19 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TrainingInputs.load(spark, tables_dir).rows()
 
 
+def export_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training table written as CSV files in date order under the shop's headers, and read back.
+
+    Each run writes a new export, which takes the place of the one before; earlier ones stay on disk.
+    """
+    root = workspace(spark, tables_dir, "training-csv")
+    path = f"{root}/v={(snapshots.latest_version(spark, root) or 0) + 1:09d}-{uuid.uuid4().hex[:12]}"
+    rows = feat.sort_by_date(training_set(spark, tables_dir))
+    write_csv_table(rows.select(*[F.col(c).alias(header) for c, header in HISTORY_HEADERS.items()]), path)
+    back = read_csv_table(spark, path, schemas.DEMAND_HISTORY, multiline=True, required=list(HISTORY_HEADERS))
+    return back.select(F.col("seq").alias("position"), *HISTORY_HEADERS)
+
+
 def global_sales_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean units over labelled training rows, the lag fallback."""
     return feat.global_sales_mean(TrainingInputs.load(spark, tables_dir).model_rows())
@@ -243,6 +259,35 @@ def train_demand_model_date_split(spark: SparkSession, tables_dir: str) -> DataF
     return training_report(spark, tables_dir, bundle, "date")
 
 
+def tune_demand_model(
+    spark: SparkSession,
+    tables_dir: str,
+    depths: Sequence[int] = (6, 12, 18),
+    leaf_rows: Sequence[int] = (2, 20),
+    num_trees: int = 20,
+) -> DataFrame:
+    """r2 of small forests with each depth and least leaf size, fitted on earlier dates and scored on later ones.
+
+    Uses the training part of the date split only, so its validation rows stay unseen.  Forests
+    are saved as they are fitted; a stopped run goes on with the missing ones.
+    """
+    features = write_feature_table(spark, tables_dir, "date")
+    train = features.where("is_train and usable").drop("is_train")
+    rows = feat.mark_split(feat.with_positions(train, [F.col("position").asc()], "_place"), position="_place")
+    fit, later = rows.where("is_train"), rows.where("not is_train")
+    n_fit = fit.count()
+    results = []
+    for depth, least in product(depths, leaf_rows):
+        params = fc.ForestParams(num_trees=num_trees, max_depth=depth, min_instances_per_node=least)
+        model = fc.fit_demand_model(fit, params, f"{_model_root(spark, tables_dir, 'tuning', params)}/parts")
+        results.append((depth, least, n_fit, *fc.r2(fc.predict(model, later)).first()))
+    scored = [r for r in results if r[4] is not None]
+    # Of equally good settings, the one with the smallest trees.
+    best = min(scored, key=lambda r: (-r[4], r[0], -r[1]), default=None)
+    schema = "max_depth int, min_leaf_rows int, n_fit long, n_score long, r2 double, best boolean"
+    return spark.createDataFrame([(*r, r is best) for r in results], schema)
+
+
 def holdout_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """r2 of the saved series-split model on its usable validation rows; a missing model is an error."""
     bundle = load_model(spark, tables_dir)
@@ -290,6 +335,11 @@ SELECT * FROM cs"""
 TRAINING_SET_SQL = f"""{TRAINING_ROWS_SQL}
 SELECT * FROM t"""
 
+EXPORT_TRAINING_CSV_SQL = f"""{TRAINING_ROWS_SQL}
+SELECT row_number() OVER (ORDER BY date NULLS LAST, src, seq, product_id NULLS LAST, category NULLS LAST,
+                                   subcategory NULLS LAST) - 1 AS position, * EXCLUDE (src, seq)
+FROM t"""
+
 GLOBAL_SALES_MEAN_SQL = f"""{TRAINING_ROWS_SQL}
 SELECT count(*) AS n, avg(units_sold) AS mean FROM lab"""
 
