@@ -16,6 +16,8 @@ from shelfcast.functions.ordering import global_position
 from shelfcast.functions.text import WHITESPACE, digits_to_long, is_decimal_digits, lower_contains, strip
 
 STOCK_COLUMNS = ["seq", "product_id", "brand", "category", "subcategory", "product_name", "stock"]
+# Stock below which a line is low.
+LOW_STOCK = 10
 
 
 def stock_ledger(stock: DataFrame) -> DataFrame:

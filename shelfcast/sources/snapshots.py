@@ -13,6 +13,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d{9})-([0-9a-f]+)$")
@@ -98,6 +99,14 @@ def read_all(spark: SparkSession, root: str, schema: StructType, below: int | No
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_versions(spark: SparkSession, root: str, schema: StructType, first: int, last: int) -> DataFrame:
+    """The rows of complete snapshots ``first`` to ``last``, each with its ``version``."""
+    # The folder of a snapshot begins with its version.
+    version = F.regexp_extract("_metadata.file_path", r"/v=(\d{9})-[^/]*/[^/]*$", 1).cast("long").alias("version")
+    paths = [path for v, path in complete_versions(spark, root).items() if first <= v <= last]
+    return spark.read.schema(schema).parquet(*paths).select(version, *schema.fieldNames())
+
+
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
     path = version_path(spark, root, version)
     if path is None:
