@@ -136,14 +136,13 @@ def date_order() -> list[Column]:
     ]
 
 
-def sort_by_date(rows: DataFrame) -> DataFrame:
-    """The training table in date order (missing dates last), ties by source and seq.
+def sort_by_date(rows: DataFrame, *ties: str) -> DataFrame:
+    """The training table in date order (missing dates last), ties by source, seq and the columns ``ties``.
 
-    Copies of a sale line that matches several stock rows follow by product, category and
-    subcategory.  A global sort, planned by Spark as a range-partitioned shuffle; the
+    A global sort, planned by Spark as a range-partitioned shuffle; the
     feature plan does not need it, since series positions carry their own order.
     """
-    return rows.orderBy(*[F.col(c).asc_nulls_last() for c in ("date", "src", "seq", "product_id", "category", "subcategory")])
+    return rows.orderBy(*[F.col(c).asc_nulls_last() for c in ("date", "src", "seq", *ties)])
 
 
 def with_positions(rows: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

@@ -100,7 +100,8 @@ def export_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root = workspace(spark, tables_dir, "training-csv")
     path = f"{root}/v={(snapshots.latest_version(spark, root) or 0) + 1:09d}-{uuid.uuid4().hex[:12]}"
-    rows = feat.sort_by_date(training_set(spark, tables_dir))
+    # A sale line that matches several stock rows has a copy for each.
+    rows = feat.sort_by_date(training_set(spark, tables_dir), "product_id", "category", "subcategory")
     write_csv_table(rows.select(*[F.col(c).alias(header) for c, header in HISTORY_HEADERS.items()]), path)
     back = read_csv_table(spark, path, schemas.DEMAND_HISTORY, multiline=True, required=list(HISTORY_HEADERS))
     return back.select(F.col("seq").alias("position"), *HISTORY_HEADERS)
