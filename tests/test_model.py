@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecast as fc
+from shelfcast.operators import regression_trees
 from shelfcast.operators.features import FEATURE_COLUMNS
 
 SMALL = fc.ForestParams(num_trees=12, max_depth=6, trees_per_part=5)
@@ -65,6 +67,46 @@ def test_passes_give_the_mean_over_all_trees(spark, scratch, monkeypatch):
     assert abs(row.prediction - want) < 1e-9
 
 
+def test_large_branches_are_split_alike_by_many_tasks(spark, scratch, monkeypatch):
+    data = _planted(spark)
+    params = fc.ForestParams(num_trees=3, max_depth=8)
+    whole = {tuple(r)[:-1]: r.prediction for r in fc.predict(fc.fit_demand_model(data, params, f"{scratch}/whole"), data).collect()}
+    monkeypatch.setattr(regression_trees, "BRANCH_ROWS", 1500)
+    forest = fc.fit_demand_model(data, params, f"{scratch}/split")
+    assert all(abs(whole[tuple(r)[:-1]] - r.prediction) < 1e-9 for r in fc.predict(forest, data).collect())
+
+
+def test_a_deep_forest_needs_few_passes_over_its_rows(spark, scratch):
+    # Each level of each tree as a job of its own would be hundreds.
+    data = _planted(spark)
+    spark.sparkContext.setJobGroup("deep-forest", "fit")
+    try:
+        fc.fit_demand_model(data, fc.ForestParams(num_trees=20, max_depth=18, trees_per_part=2), scratch)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("deep-forest")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert 0 < len(jobs) <= 100
+
+
+def test_leaves_hold_the_mean_of_their_rows():
+    rnd = np.random.default_rng(1)
+    columns, drawn = rnd.integers(0, 16, (3, 400)).astype(np.uint8), rnd.integers(1, 3, 400).astype(np.uint8)
+    label = columns[0] * 3.0 + (columns[1] > 7) * 20 + rnd.random(400)
+    how = regression_trees.Growth(max_depth=5, min_rows=2, bins=16, features=3, subset="all", seed=1)
+    feature, number, child = regression_trees._grow(columns, label, drawn, 0, how, 0, 0)
+    leaf = regression_trees._leaves(feature, number, child, columns)
+    for node in np.flatnonzero(feature < 0):
+        here = leaf == node
+        assert drawn[here].sum() >= 2 and abs(np.average(label[here], weights=drawn[here]) - number[node]) < 1e-9
+
+    def squared_error(f, last):
+        sides = [columns[f] <= last, columns[f] > last]
+        return sum(np.sum(drawn[s] * (label[s] - np.average(label[s], weights=drawn[s])) ** 2) for s in sides if s.any())
+
+    best = min(squared_error(f, last) for f in range(3) for last in range(15))
+    assert abs(squared_error(feature[0], number[0]) - best) < 1e-6
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         fc.load_bundle(spark, f"{scratch}/no-model-here")
