@@ -7,7 +7,9 @@ from helpers import bag
 from shelfcast.operators import catalog as cat
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
+from shelfcast.operators import inventory
 from shelfcast.sources import tables
+from shelfcast.sources.schemas import STOCK_SHEET
 
 
 def _both(spark):
@@ -44,3 +46,15 @@ def test_store_dimension_reduces_before_it_shuffles(spark):
     assert bag(stores.collect()) == bag([("S1", None, "first"), ("S2", "x", "y")])
     plan = stores._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in plan and "partial_min_by" in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_restocking_sends_nothing_through_the_driver(spark):
+    stock = spark.createDataFrame([(0, "P", "B", None, None, "x", 1)], STOCK_SHEET)
+    totals = spark.createDataFrame([("B", "x", 2), ("B", "y", 3)], "brand string, product_name string, qty long")
+    out = inventory.apply_receipt_totals(stock, totals)
+    assert "Broadcast" not in _plan(out)
+    assert sorted((r.product_name, r.stock) for r in out.collect()) == [("x", 3), ("y", 3)]
