@@ -137,9 +137,11 @@ def duplicate_history_observations(history: DataFrame) -> DataFrame:
     """Groups of history rows equal in every column but seq (NULL equal to NULL)."""
     from shelfcast.sources.schemas import HISTORY_COLUMNS
 
+    # Nearly all rows differ, so grouping them before the shuffle would fill a task's memory and save nothing.
     # groupBy treats NULLs as one group, which is the NULL-equal-to-NULL rule.
     return (
-        history.groupBy(*HISTORY_COLUMNS)
+        history.repartition(*HISTORY_COLUMNS)
+        .groupBy(*HISTORY_COLUMNS)
         .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_seq", "copies", "store_id", "product_id", "date")

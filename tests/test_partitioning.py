@@ -9,7 +9,7 @@ from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import inventory
 from shelfcast.sources import tables
-from shelfcast.sources.schemas import STOCK_SHEET
+from shelfcast.sources.schemas import DEMAND_HISTORY, STOCK_SHEET
 
 
 def _both(spark):
@@ -52,6 +52,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_duplicates_are_grouped_after_the_shuffle_only(spark):
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DEMAND_HISTORY.fields)
+    plan = _plan(cat.duplicate_history_observations(spark.createDataFrame([], schema)))
+    # Plans are printed from the last step to the first.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_restocking_sends_nothing_through_the_driver(spark):
     stock = spark.createDataFrame([(0, "P", "B", None, None, "x", 1)], STOCK_SHEET)
     totals = spark.createDataFrame([("B", "x", 2), ("B", "y", 3)], "brand string, product_name string, qty long")
