@@ -9,6 +9,7 @@ from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import inventory
 from shelfcast.sources import tables
+from shelfcast.sources.csv import read_csv_table, write_csv_table
 from shelfcast.sources.schemas import DEMAND_HISTORY, STOCK_SHEET
 
 
@@ -65,3 +66,14 @@ def test_restocking_sends_nothing_through_the_driver(spark):
     out = inventory.apply_receipt_totals(stock, totals)
     assert "Broadcast" not in _plan(out)
     assert sorted((r.product_name, r.stock) for r in out.collect()) == [("x", 3), ("y", 3)]
+
+
+def test_csv_rows_are_numbered_without_a_shuffle_of_them(spark, scratch):
+    # Several files of different sizes, so tasks don't read them in order of name.
+    for i, n in enumerate((3, 500, 40)):
+        rows = spark.range(n).select(F.lit("B").alias("brand"), F.concat(F.lit(f"{i}-"), "id").alias("product_name"), F.lit(1).alias("stock"))
+        write_csv_table(rows.coalesce(1), f"{scratch}/csv/part={i}")
+    out = read_csv_table(spark, f"{scratch}/csv/part=*", STOCK_SHEET, multiline=True)
+    assert "rangepartitioning" not in _plan(out)
+    want = [f"{i}-{k}" for i, n in enumerate((3, 500, 40)) for k in range(n)]
+    assert [(r.seq, r.product_name) for r in out.orderBy("seq").collect()] == list(enumerate(want))
