@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelfcast.operators import forecast as fc
@@ -88,6 +90,13 @@ def test_a_deep_forest_needs_few_passes_over_its_rows(spark, scratch):
     assert 0 < len(jobs) <= 100
 
 
+def test_small_groups_are_worked_on_by_several_tasks(spark):
+    # So few bytes would otherwise all go to one task.
+    rows = regression_trees._dealt(spark.range(16).withColumn("tree", F.col("id") % 8), 8, "tree").groupBy("tree")
+    place = lambda table: pa.table({"task": [TaskContext.get().partitionId()]})
+    assert len({r.task for r in rows.applyInArrow(place, "task long").collect()}) > 4
+
+
 def test_leaves_hold_the_mean_of_their_rows():
     rnd = np.random.default_rng(1)
     columns, drawn = rnd.integers(0, 16, (3, 400)).astype(np.uint8), rnd.integers(1, 3, 400).astype(np.uint8)
