@@ -97,6 +97,19 @@ def test_small_groups_are_worked_on_by_several_tasks(spark):
     assert len({r.task for r in rows.applyInArrow(place, "task long").collect()}) > 4
 
 
+def test_forests_fitted_together_share_their_rows(spark, scratch, monkeypatch):
+    data = _planted(spark)
+    settings = [fc.ForestParams(num_trees=3, max_depth=depth) for depth in (3, 6)]
+    alone = [fc.fit_demand_model(data, p, f"{scratch}/alone-{p.max_depth}") for p in settings]
+    stored, store = [], fc.materialize
+    monkeypatch.setattr(fc, "materialize", lambda df: stored.append(df) or store(df))
+    together = fc.fit_demand_models(data, {f"{scratch}/{p.max_depth}": p for p in settings})
+    assert len(stored) == 1
+    for one, other in zip(alone, together):
+        trees = [sorted(map(tuple, spark.read.parquet(*f.parts).collect())) for f in (one, other)]
+        assert trees[0] == trees[1]
+
+
 def test_leaves_hold_the_mean_of_their_rows():
     rnd = np.random.default_rng(1)
     columns, drawn = rnd.integers(0, 16, (3, 400)).astype(np.uint8), rnd.integers(1, 3, 400).astype(np.uint8)
