@@ -62,16 +62,18 @@ def _recent(rows: DataFrame, order: list[Column]) -> DataFrame:
 
     ``row_number() <= 14`` plans a group limit that also runs before the
     shuffle, so each map task sends at most 14 rows per series however large
-    the series is.
+    the series is.  Products come first, as there are far more of them than stores:
+    sorting then seldom compares more than their ids.
     """
-    w = Window.partitionBy("store_id", "product_id").orderBy(*order)
+    series = ["product_id", "store_id"]
+    w = Window.partitionBy(*series).orderBy(*order)
     top = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 14)
-    means = top.groupBy("store_id", "product_id").agg(
+    means = top.groupBy(*series).agg(
         F.avg(F.when(F.col("_rn") <= 7, F.col("units_sold"))).alias("lag_7"),
         F.avg("units_sold").alias("lag_14"),
     )
-    counts = rows.groupBy("store_id", "product_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.join(means, ["store_id", "product_id"]).select("store_id", "product_id", "n_rows", "lag_7", "lag_14")
+    counts = rows.groupBy(*series).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.join(means, series).select("store_id", "product_id", "n_rows", "lag_7", "lag_14")
 
 
 def recent_demand(history: DataFrame) -> DataFrame:

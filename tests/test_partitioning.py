@@ -1,5 +1,7 @@
 """Results do not depend on how the input happens to be partitioned."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -68,6 +70,14 @@ def test_restocking_sends_nothing_through_the_driver(spark):
     assert sorted((r.product_name, r.stock) for r in out.collect()) == [("x", 3), ("y", 3)]
 
 
+def test_recent_demand_sorts_by_product_before_store(spark):
+    # Ids of the few stores would leave most comparisons undecided.
+    rows = spark.createDataFrame([("S", "P", 1, 2.0), ("S", "P", 2, 4.0)], "store_id string, product_id string, seq long, units_sold double")
+    out = fc.recent_demand_file_order(rows)
+    assert re.search(r"Sort \[product_id", _plan(out)) and not re.search(r"Sort \[store_id", _plan(out))
+    assert [tuple(r) for r in out.collect()] == [("S", "P", 2, 3.0, 3.0)]
+
+
 def test_csv_rows_are_numbered_without_a_shuffle_of_them(spark, scratch):
     # Several files of different sizes, so tasks don't read them in order of name.
     for i, n in enumerate((3, 500, 40)):
