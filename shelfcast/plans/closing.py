@@ -54,6 +54,16 @@ def close_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def new_products(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """Products of ``entries`` that the history ``known`` lacks, each with the day of its first entry.
+
+    Both sides are shuffled, as a broadcast of the history would pass through Spark's driver.
+    """
+    product = ["brand", "product_name"]
+    first = entries.where("brand is not null and product_name is not null").groupBy(*product).agg(F.min("date").alias("day"))
+    return first.join(known.select(*product).distinct().hint("merge"), product, "left_anti")
+
+
 def close_days(
     carts: DataFrame, receipts: DataFrame, entries: DataFrame, history: DataFrame, sales_root: str, root: str
 ) -> DataFrame:
@@ -96,13 +106,7 @@ def close_days(
             F.count("reason").alias("rejected"),
             F.sum(F.when(F.col("reason").isNull(), F.col("qty"))).alias("units_received"),
         ),
-        cat.catalog_entry_rows(entries)
-        .where("brand is not null and product_name is not null")
-        .groupBy("brand", "product_name")
-        .agg(F.min("date").alias("day"))
-        .join(known.select("brand", "product_name"), ["brand", "product_name"], "left_anti")
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("new_products")),
+        new_products(cat.catalog_entry_rows(entries), known).groupBy("day").agg(F.count(F.lit(1)).alias("new_products")),
     ]
     report = spark.createDataFrame(list(enumerate(days, n_closed + 1)), "version long, day date").join(
         stock.groupBy("version").agg(F.count_if(F.col("stock") < inv.LOW_STOCK).alias("low_stock_items")), "version", "left"

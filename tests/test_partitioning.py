@@ -10,6 +10,7 @@ from shelfcast.operators import catalog as cat
 from shelfcast.operators import features as feat
 from shelfcast.operators import forecast as fc
 from shelfcast.operators import inventory
+from shelfcast.plans import closing
 from shelfcast.sources import tables
 from shelfcast.sources.csv import read_csv_table, write_csv_table
 from shelfcast.sources.schemas import DEMAND_HISTORY, STOCK_SHEET
@@ -70,6 +71,14 @@ def test_restocking_sends_nothing_through_the_driver(spark):
     assert sorted((r.product_name, r.stock) for r in out.collect()) == [("x", 3), ("y", 3)]
 
 
+def test_new_products_are_found_without_sending_the_history_through_the_driver(spark):
+    day = "brand string, product_name string, date string"
+    entries = spark.createDataFrame([("B", "x", "2"), ("B", "y", "3"), ("B", "y", "2"), (None, "z", "1")], day)
+    out = closing.new_products(entries, spark.createDataFrame([("B", "x", "1"), ("B", "x", "1")], day))
+    assert "Broadcast" not in _plan(out)
+    assert [tuple(r) for r in out.collect()] == [("B", "y", "2")]
+
+
 def test_recent_demand_sorts_by_product_before_store(spark):
     # Ids of the few stores would leave most comparisons undecided.
     rows = spark.createDataFrame([("S", "P", 1, 2.0), ("S", "P", 2, 4.0)], "store_id string, product_id string, seq long, units_sold double")
