@@ -129,6 +129,30 @@ def test_leaves_hold_the_mean_of_their_rows():
     assert abs(squared_error(feature[0], number[0]) - best) < 1e-6
 
 
+def test_most_rows_are_added_up_for_one_of_two_siblings_only(monkeypatch):
+    rnd = np.random.default_rng(2)
+    columns, drawn = rnd.integers(0, 32, (4, 20_000)).astype(np.uint8), rnd.integers(1, 4, 20_000).astype(np.uint8)
+    label = columns[0] // 3 + (columns[1] > 20) * 9.0 + rnd.integers(-3, 4, 20_000)
+    how = regression_trees.Growth(max_depth=9, min_rows=2, bins=32, features=4, subset="all", seed=1)
+    added, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda x, *more: added.append(len(x)) or count(x, *more))
+    shared = regression_trees._grow(columns, label, drawn, 0, how, 0, 0)
+    assert sum(added) <= 0.65 * 9 * 4 * len(label)
+    monkeypatch.setattr(regression_trees, "KEPT_NODES", 20)
+    assert all(map(np.array_equal, shared, regression_trees._grow(columns, label, drawn, 0, how, 0, 0)))
+    monkeypatch.setattr(regression_trees, "_level_sums", lambda label, *more: regression_trees._PlainSums(*more))
+    assert all(map(np.array_equal, shared, regression_trees._grow(columns, label, drawn, 0, how, 0, 0)))
+
+
+def test_rows_are_packed_for_the_fit(spark, monkeypatch):
+    data = _planted(spark).coalesce(1)
+    cuts = regression_trees.cut_points(data, FEATURE_COLUMNS, 64)
+    monkeypatch.setattr(regression_trees, "PACKED_ROWS", 50_000)
+    packs = regression_trees.binned(data, FEATURE_COLUMNS, "units_sold", cuts).collect()
+    assert [p.rows for p in packs] == [12_000]
+    assert np.frombuffer(packs[0].label, float).tolist() == [r.units_sold for r in data.collect()]
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         fc.load_bundle(spark, f"{scratch}/no-model-here")
