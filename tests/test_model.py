@@ -153,6 +153,14 @@ def test_rows_are_packed_for_the_fit(spark, monkeypatch):
     assert np.frombuffer(packs[0].label, float).tolist() == [r.units_sold for r in data.collect()]
 
 
+def test_rows_come_to_the_same_leaf_piece_by_piece(monkeypatch):
+    columns = np.random.default_rng(3).random((2, 1000))
+    tree = np.array([0, 1, -1, -1, -1]), np.array([0.5, 0.3, 7.0, 8.0, 9.0]), np.array([1, 3, 0, 0, 0])
+    monkeypatch.setattr(regression_trees, "PIECE_ROWS", 64)
+    want = np.where(columns[0] > 0.5, 2, np.where(columns[1] > 0.3, 4, 3))
+    assert regression_trees._leaves(*tree, columns).tolist() == want.tolist()
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         fc.load_bundle(spark, f"{scratch}/no-model-here")
