@@ -161,6 +161,16 @@ def test_rows_come_to_the_same_leaf_piece_by_piece(monkeypatch):
     assert regression_trees._leaves(*tree, columns).tolist() == want.tolist()
 
 
+def test_trees_of_few_rows_are_grown_without_sending_rows(spark, scratch):
+    data = _planted(spark)
+    cuts = regression_trees.cut_points(data, FEATURE_COLUMNS, 64)
+    regression_trees.binned(data, FEATURE_COLUMNS, "units_sold", cuts).write.parquet(f"{scratch}/rows")
+    how = regression_trees.Growth(max_depth=4, min_rows=2, bins=64, features=len(FEATURE_COLUMNS), subset="all", seed=1)
+    trees = regression_trees.fit_trees(spark.read.parquet(f"{scratch}/rows"), data.count(), range(12), cuts, how)
+    assert "Exchange" not in trees._jdf.queryExecution().toString()
+    assert sorted(r.tree for r in trees.collect()) == list(range(12))
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         fc.load_bundle(spark, f"{scratch}/no-model-here")
