@@ -171,6 +171,19 @@ def test_trees_of_few_rows_are_grown_without_sending_rows(spark, scratch):
     assert sorted(r.tree for r in trees.collect()) == list(range(12))
 
 
+def test_values_are_looked_up_once_for_all_trees():
+    rnd = np.random.default_rng(4)
+    columns = rnd.integers(0, 9, (3, 500)) / 8
+    tree = np.array([2, 0, -1, -1, -1]), np.array([0.25, 0.5, 7.0, 8.0, 9.0]), np.array([1, 3, 0, 0, 0])
+    leaf = np.array([-1]), np.array([5.0]), np.array([0])
+    # Cuts of other trees lie between those of this one.
+    cuts = [np.array([0.125, 0.5, 0.75]), np.array([0.5]), np.array([0.0, 0.25])]
+    places = regression_trees._places(columns, cuts)
+    want = np.where(columns[2] > 0.25, 2, np.where(columns[0] > 0.5, 4, 3))
+    assert regression_trees._led(*tree, cuts, places).tolist() == want.tolist()
+    assert not regression_trees._led(*leaf, cuts, places).any()
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         fc.load_bundle(spark, f"{scratch}/no-model-here")
