@@ -184,6 +184,20 @@ def test_values_are_looked_up_once_for_all_trees():
     assert not regression_trees._led(*leaf, cuts, places).any()
 
 
+def test_cut_points_of_all_columns_take_one_pass(spark):
+    # Invented values: three columns with few different ones, three with many.
+    names = [f"c{i}" for i in range(6)]
+    data = spark.range(5000).select(*[(F.col("id") % n).cast("double").alias(c) for c, n in zip(names, (1, 3, 16, 17, 900, 5000))])
+    spark.sparkContext.setJobGroup("cut-points", "cuts")
+    try:
+        cuts = regression_trees.cut_points(data, names, 16)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("cut-points")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert cuts[:3] == [[], [0.0, 1.0], [float(i) for i in range(15)]]
+    assert [len(c) for c in cuts[3:]] == [15, 15, 15] and len(jobs) <= 5
+
+
 def test_missing_model_is_an_error(spark, scratch):
     with pytest.raises(FileNotFoundError):
         fc.load_bundle(spark, f"{scratch}/no-model-here")
